@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NULL = F.lit(None).cast("double")
+
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -36,9 +38,9 @@ def f_test_p_value(ssb: Column, ssw: Column, n: Column, k: Column) -> Column:
     a = (n - k).cast("double") / 2.0
     b = (k - 1).cast("double") / 2.0
     return (
-        F.when(sst.isNull() | (sst == 0), _NULL)
+        F.when(sst.isNull() | (sst == 0), _null())
         .when(ssw == 0, F.lit(0.0))
-        .when((a <= 0) | (b <= 0), _NULL)
+        .when((a <= 0) | (b <= 0), _null())
         .otherwise(regularized_beta(x, a, b))
     )
 
@@ -50,7 +52,7 @@ def corrected_skewness(n: Column, g1: Column, m2_zero: Column) -> Column:
     """
     nd = n.cast("double")
     return (
-        F.when(n < 3, _NULL)
+        F.when(n < 3, _null())
         .when(m2_zero, F.lit(0.0))
         .otherwise(g1 * F.sqrt(nd * (nd - 1)) / (nd - 2))
     )
@@ -63,7 +65,7 @@ def corrected_kurtosis(n: Column, g2: Column, m2_zero: Column) -> Column:
     """
     nd = n.cast("double")
     return (
-        F.when(n < 4, _NULL)
+        F.when(n < 4, _null())
         .when(m2_zero, F.lit(0.0))
         .otherwise(((nd + 1) * g2 + 6) * (nd - 1) / ((nd - 2) * (nd - 3)))
     )
