@@ -78,14 +78,15 @@ def top_values(df: DataFrame, name: str, k: int) -> DataFrame:
 def keep_top_categories(df: DataFrame, name: str, k: int = 15) -> DataFrame:
     """Rows whose value is among the ``k`` most frequent non-null values."""
     top = top_values(df, name, k).select(col(name))
-    return df.join(F.broadcast(top), on=name, how="left_semi")
+    return df.join(F.broadcast(top), on=name, how="left_semi").select(*[col(c) for c in df.columns])
 
 
 def keep_top_cross(df: DataFrame, row: str, column: str, k_row: int = 5, k_col: int = 8) -> DataFrame:
     """Rows in both top sets, each ranked on the unfiltered table."""
     top_r = top_values(df, row, k_row).select(col(row))
     top_c = top_values(df, column, k_col).select(col(column))
-    return df.join(F.broadcast(top_r), on=row, how="left_semi").join(F.broadcast(top_c), on=column, how="left_semi")
+    kept = df.join(F.broadcast(top_r), on=row, how="left_semi").join(F.broadcast(top_c), on=column, how="left_semi")
+    return kept.select(*[col(c) for c in df.columns])
 
 
 def keep_supported(
