@@ -120,7 +120,7 @@ def standardize_key(df: DataFrame, name: str) -> DataFrame:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return df.withColumn(name, c.cast("long"))
     if isinstance(dtype, T.StringType):
-        d = F.try_cast(c, "decimal(38,10)")
+        d = c.try_cast("decimal(38,10)")
         bad = c.isNotNull() & (d.isNull() | (d != F.floor(d)) | (d < F.lit(_LONG_MIN)) | (d >= F.lit(_LONG_LIMIT)))
         value = d.cast("long")
     else:
