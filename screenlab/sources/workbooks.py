@@ -5,7 +5,8 @@ source (one task per file) and parsed inside the task with the standard
 library: a workbook is a zip archive of XML parts, and the sheet part is
 streamed with ``iterparse`` so that only one row is held at a time.
 
-Row 1 is the header; a blank header cell at 0-based position ``i`` is named
+Row 1 is the header; a blank header cell at 0-based position ``i`` (including
+one past the header's last cell when data rows are wider) is named
 ``UNNAMED_i``.  Every later non-empty row is one output row and missing cells
 are null.  A column whose cells are all numbers is read as double, otherwise
 as text.  The types are settled by a first, light job that reads only the
@@ -114,8 +115,8 @@ def _select_sheet(zf: zipfile.ZipFile, shown: str, sheet: str | int | None) -> s
     raise ValueError(f"workbook {shown} has no sheet {sheet!r}; it has {[n for n, _ in sheets]}")
 
 
-def _header(cells: dict[int, tuple[str, object]]) -> list[str]:
-    width = max(cells) + 1 if cells else 0
+def _header(cells: dict[int, tuple[str, object]], width: int) -> list[str]:
+    """Header names over ``width`` columns; blank or absent cells become ``UNNAMED_i``."""
     names = []
     for i in range(width):
         cell = cells.get(i)
@@ -148,12 +149,15 @@ def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pat
                 with _open_archive(shown, content) as zf:
                     part = _select_sheet(zf, shown, sheet)
                     rows = iter_sheet_rows(zf, part, _shared_strings(zf))
-                    header = _header(next(rows, {}))
-                    numeric = [True] * len(header)
+                    head = next(rows, {})
+                    width = max(head) + 1 if head else 0
+                    numeric: dict[int, bool] = {}
                     for cells in rows:
                         for i, (kind, _) in cells.items():
-                            if i < len(numeric) and kind != "n":
-                                numeric[i] = False
+                            numeric[i] = numeric.get(i, True) and kind == "n"
+                            width = max(width, i + 1)
+                    header = _header(head, width)
+                    numeric = [numeric.get(i, True) for i in range(width)]
                 if header:
                     yield pd.DataFrame(
                         {

@@ -1,0 +1,31 @@
+"""Each named job against its DuckDB reference query, on two table folders."""
+
+from __future__ import annotations
+
+import pytest
+from frames import assert_same_rows, duckdb_views
+
+from screenlab.plans import jobs
+from screenlab.plans.reference_sql import reference_sql
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    con = duckdb_views(sf001)
+    ref = con.execute(SQL[name]).fetchall()
+    names = [d[0] for d in con.description]
+    assert [c.lower() for c in df.columns] == [c.lower() for c in names]
+    assert_same_rows([tuple(r) for r in df.collect()], ref, 9, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["group_summary", "cancer_type_profile", "merge_and_encode", "missingness_correlation", "clean_and_encode", "label_encode"],
+)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    ref = duckdb_views(odd).execute(SQL[name]).fetchall()
+    assert_same_rows([tuple(r) for r in df.collect()], ref, 9, name)
