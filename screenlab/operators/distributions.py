@@ -33,19 +33,18 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), **quantile_kwar
         df = df.withColumn("_g", F.lit(0))
         by = ["_g"]
     keys = [col(b) for b in by]
-    quart = Q.quantile_columns(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by, **quantile_kwargs)
+    quart, n_groups = Q.quantile_columns(
+        df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by, with_groups=True, **quantile_kwargs
+    )
     iqr = F.col("q3") - F.col("q1")
-    fences = materialize(
-        quart.select(
-            *keys,
-            "q1",
-            "median",
-            "q3",
-            (F.col("q1") - 1.5 * iqr).alias("_lf"),
-            (F.col("q3") + 1.5 * iqr).alias("_hf"),
-        )
+    fences = quart.select(
+        *keys,
+        "q1",
+        "median",
+        "q3",
+        (F.col("q1") - 1.5 * iqr).alias("_lf"),
+        (F.col("q3") + 1.5 * iqr).alias("_hf"),
     )
-    n_groups = fences.count()
     vals = df.select(*keys, clean_double(df, value).alias("_v")).filter(F.col("_v").isNotNull())
     for b in by:
         vals = vals.filter(col(b).isNotNull())

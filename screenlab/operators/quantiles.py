@@ -19,7 +19,13 @@ the exact path here never does that.  Instead it selects order statistics:
 
 Linear interpolation follows the usual definition: for fraction ``q`` over
 ``n`` sorted values ``x0..x(n-1)``, take ``h = (n-1)q`` and return
-``x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h])``.
+``x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h])`` (evaluated as
+``(1 - f) x[lo] + f x[hi]``, the form Spark's ``percentile`` uses, so both paths
+agree to the last bit).
+
+Groups whose size is measured to be at most ``window_rows`` skip all of this
+and use Spark's own exact ``percentile`` aggregate: its per-group buffer is
+then bounded by that measured size.
 
 Rows whose value is null or NaN are ignored, and so are rows with a null group
 key.
@@ -44,6 +50,8 @@ MAX_ROUNDS = 12
 
 _V = "_v"
 _G = "_g"
+#: Row count assumed for target tables of unknown size (never broadcast).
+BROADCAST_GUARD = 10**9
 
 
 def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -71,6 +79,7 @@ def select_ranks(
     bins: int = BINS,
     max_rounds: int = MAX_ROUNDS,
     target_rows: int | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Exact order statistics.
 
@@ -79,10 +88,16 @@ def select_ranks(
     group statistics ``_n``, ``_min`` and ``_max``.  Returns ``by``, ``_rank``
     and ``_value``, the ``_rank``-th smallest value of the group.
     ``target_rows`` is an upper bound on the number of target rows, used to
-    decide whether the targets are broadcast.
+    decide whether the targets are broadcast.  ``largest_group``, when known,
+    lets the selection skip refinement entirely if every group fits a window.
     """
     by = list(by)
     keys = [col(b) for b in by]
+    if largest_group is not None and largest_group <= window_rows:
+        pick = targets.select(*keys, F.col("_rank").cast("long").alias("_rank"), F.col("_rank").cast("long").alias("_pos"))
+        ranked = values.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(_V)))
+        bound = target_rows if target_rows is not None else BROADCAST_GUARD
+        return ranked.join(broadcast_if_small(pick, bound), on=[*by, "_pos"]).select(*keys, "_rank", F.col(_V).alias("_value"))
     state = targets.select(
         *keys,
         F.col("_rank").cast("long").alias("_rank"),
@@ -173,11 +188,20 @@ def quantiles(
     *,
     window_rows: int = WINDOW_ROWS,
     bins: int = BINS,
-) -> DataFrame:
+    with_groups: bool = False,
+):
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
     Returns the group columns, ``quantile`` (the fraction) and ``value``.
     Groups without any non-missing value produce no rows.
+
+    One small job measures every group (count, minimum, maximum; the result is
+    cached for reuse).  Groups of at most ``window_rows`` values are answered
+    by Spark's exact ``percentile`` aggregate in a single pass, whose buffer is
+    then bounded by that measured size.  Larger groups go through the
+    distributed selection of :func:`select_ranks`, so no task ever holds more
+    than ``window_rows`` values of one group.  With ``with_groups`` the number
+    of groups is returned alongside, so callers can size their own joins.
     """
     by = list(by)
     ungrouped = not by
@@ -185,39 +209,46 @@ def quantiles(
         df = df.withColumn(_G, F.lit(0))
         by = [_G]
     keys = [col(b) for b in by]
+    fr = [float(f) for f in fractions]
     values = _values(df, value, by)
-    stats = materialize(group_value_stats(values, by))
-    n_groups = stats.count()
-    q = stats.select(
-        *keys,
-        "_n",
-        "_min",
-        "_max",
-        F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("quantile"),
-    )
+    stats = group_value_stats(values, by).cache()
+    summary = stats.agg(
+        F.count(F.lit(1)),
+        F.sum(F.when(F.col("_n") > window_rows, 1).otherwise(0)),
+        F.sum(F.when(F.col("_n") > window_rows, F.col("_n")).otherwise(0)),
+    ).first()
+    n_groups, n_big = int(summary[0]), int(summary[1] or 0)
+    out_keys = [] if ungrouped else keys
+
+    def small_path(vals: DataFrame) -> DataFrame:
+        agg = vals.groupBy(*keys).agg(F.percentile(_V, F.array(*[F.lit(f) for f in fr])).alias("_p"))
+        return agg.select(*keys, F.posexplode("_p").alias("_i", "value")).select(
+            *keys, F.element_at(F.array(*[F.lit(f) for f in fr]), F.col("_i") + 1).alias("quantile"), "value"
+        )
+
+    if n_big == 0:
+        result = small_path(values).select(*out_keys, "quantile", "value")
+        return (result, n_groups) if with_groups else result
+
+    big = stats.filter(F.col("_n") > window_rows)
+    big_keys = broadcast_if_small(big.select(*keys), n_big)
+    small = small_path(values.join(big_keys, on=by, how="left_anti"))
+    big_values = values.join(big_keys, on=by, how="left_semi")
+    q = big.select(*keys, "_n", "_min", "_max", F.explode(F.array(*[F.lit(f) for f in fr])).alias("quantile"))
     h = (F.col("_n") - 1).cast("double") * F.col("quantile")
     q = q.withColumn("_i", F.floor(h).cast("long")).withColumn("_frac", h - F.floor(h))
     q = q.withColumn("_r1", F.col("_i") + 1).withColumn("_r2", F.least(F.col("_i") + 2, F.col("_n")))
-    targets = (
-        q.select(*keys, "_n", "_min", "_max", F.explode(F.array("_r1", "_r2")).alias("_rank"))
-        .distinct()
-    )
-    picks = select_ranks(
-        values,
-        by,
-        targets,
-        window_rows=window_rows,
-        bins=bins,
-        target_rows=n_groups * 2 * max(1, len(fractions)),
-    )
+    targets = q.select(*keys, "_n", "_min", "_max", F.explode(F.array("_r1", "_r2")).alias("_rank")).distinct()
+    picks = select_ranks(big_values, by, targets, window_rows=window_rows, bins=bins, target_rows=n_big * 2 * max(1, len(fr)))
     p1 = picks.select(*keys, F.col("_rank").alias("_r1"), F.col("_value").alias("_x1"))
     p2 = picks.select(*keys, F.col("_rank").alias("_r2"), F.col("_value").alias("_x2"))
-    out = q.join(p1, on=[*by, "_r1"]).join(p2, on=[*by, "_r2"])
+    joined = q.join(p1, on=[*by, "_r1"]).join(p2, on=[*by, "_r2"])
     val = F.when(F.col("_frac") == 0, F.col("_x1")).otherwise(
-        F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))
+        (1.0 - F.col("_frac")) * F.col("_x1") + F.col("_frac") * F.col("_x2")
     )
-    out_keys = [] if ungrouped else keys
-    return out.select(*out_keys, "quantile", val.alias("value"))
+    refined = joined.select(*keys, "quantile", val.alias("value"))
+    result = small.unionByName(refined).select(*out_keys, "quantile", "value")
+    return (result, n_groups) if with_groups else result
 
 
 def quantile_columns(
@@ -229,12 +260,14 @@ def quantile_columns(
 ) -> DataFrame:
     """Exact quantiles as one column per name, one row per group with values."""
     by = list(by)
-    long = quantiles(df, value, list(named.values()), by, **kwargs)
+    with_groups = kwargs.pop("with_groups", False)
+    long, n_groups = quantiles(df, value, list(named.values()), by, with_groups=True, **kwargs)
     aggs = [
         F.max(F.when(F.col("quantile") == F.lit(float(f)), F.col("value"))).alias(name)
         for name, f in named.items()
     ]
-    return long.groupBy(*[col(b) for b in by]).agg(*aggs)
+    wide = long.groupBy(*[col(b) for b in by]).agg(*aggs)
+    return (wide, n_groups) if with_groups else wide
 
 
 def median_column(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median", **kwargs) -> DataFrame:

@@ -20,7 +20,6 @@ from screenlab.functions.columns import clean_double, col, present_columns
 from screenlab.functions.stats import f_test_p_value
 from screenlab.operators import quantiles as Q
 from screenlab.operators.distributions import box_stats
-from screenlab.session import broadcast_if_small, materialize
 
 
 def feature_long_form(
@@ -130,10 +129,11 @@ def screen_features(
     if not features:
         return spark.createDataFrame([], schema)
     long = feature_long_form(df, stratum, features, target)
-    cells = materialize(supported_cells(long, min_total, min_per_cat))
-    n_cells = cells.count()
+    # The kept cells are a small aggregate; adaptive execution broadcasts them
+    # at run time once their size is measured.
+    cells = supported_cells(long, min_total, min_per_cat).cache()
     keys = cells.select("feature", "stratum", "category")
-    kept = long.join(broadcast_if_small(keys, n_cells), on=["feature", "stratum", "category"], how="left_semi")
+    kept = long.join(keys, on=["feature", "stratum", "category"], how="left_semi")
     medians = Q.median_column(kept, "y", ["feature", "stratum", "category"], **quantile_kwargs)
     res = _anova_from_cells(cells, medians)
     return res.select(
@@ -226,6 +226,7 @@ def signal_drilldown(
     results: DataFrame,
     stratum: str,
     target: str,
+    features: Sequence[str],
     top_pairs: int = 6,
     min_per_cat: int = 50,
     top_k: int = 8,
@@ -242,16 +243,16 @@ def signal_drilldown(
     pairs = sort_screening(results, stratum).limit(top_pairs).select(
         "feature", col(stratum).alias("stratum")
     )
-    pairs = materialize(pairs)
-    feats = [r["feature"] for r in pairs.select("feature").distinct().collect()]
+    pairs = pairs.cache()
     empty = (
         f"feature string, `{stratum}` string, category string, n bigint, q1 double, median double, "
         "q3 double, whisker_low double, whisker_high double, outliers bigint, rank int"
     )
-    feats = [f for f in feats if f in df.columns]
+    feats = [f for f in features if f in df.columns]
     if not feats:
         return df.sparkSession.createDataFrame([], empty)
     long = feature_long_form(df, stratum, feats, target)
+    # at most ``top_pairs`` rows: a proven bound, so the pairs are broadcast
     long = long.join(F.broadcast(pairs), on=["feature", "stratum"], how="left_semi")
     cells = long.groupBy("feature", "stratum", "category").agg(F.count(F.lit(1)).alias("_cnt"))
     cells = cells.filter(F.col("_cnt") >= min_per_cat)
@@ -260,9 +261,9 @@ def signal_drilldown(
         "_r", F.row_number().over(pw.orderBy(F.col("_cnt").desc(), F.col("category")))
     ).filter(F.col("_r") <= top_k)
     cells = cells.withColumn("_k", F.count(F.lit(1)).over(pw)).filter(F.col("_k") >= 2)
-    cells = materialize(cells.select("feature", "stratum", "category"))
-    n_cells = cells.count()
-    kept = long.join(broadcast_if_small(cells, n_cells), on=["feature", "stratum", "category"], how="left_semi")
+    # at most ``top_pairs * top_k`` cells: broadcast without measuring
+    cells = cells.select("feature", "stratum", "category").cache()
+    kept = long.join(F.broadcast(cells), on=["feature", "stratum", "category"], how="left_semi")
     stats = box_stats(kept, "y", ["feature", "stratum", "category"], **quantile_kwargs)
     ranked = stats.withColumn(
         "rank",

@@ -429,9 +429,9 @@ def stratified_anova(spark: SparkSession, folder: str, min_total: int = 2000, mi
     return screening.stratified_anova(_wide(spark, folder), STRATUM, "GROWTH_PROPERTIES", TARGET, min_total, min_per_cat)
 
 
-def screen_features(spark: SparkSession, folder: str) -> DataFrame:
+def screen_features(spark: SparkSession, folder: str, min_total: int = 2000, min_per_cat: int = 50) -> DataFrame:
     """Stratified ANOVA of the five cell-line annotations, one table."""
-    return screening.screen_features(_wide(spark, folder), STRATUM, ANNOTATION_FEATURES, TARGET)
+    return screening.screen_features(_wide(spark, folder), STRATUM, ANNOTATION_FEATURES, TARGET, min_total, min_per_cat)
 
 
 def feature_signal_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,7 +448,7 @@ def signal_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of the main categories of the six strongest pairs."""
     wide = _wide(spark, folder)
     results = screening.screen_features(wide, STRATUM, ANNOTATION_FEATURES, TARGET)
-    return screening.signal_drilldown(wide, results, STRATUM, TARGET, 6, 50, 8)
+    return screening.signal_drilldown(wide, results, STRATUM, TARGET, ANNOTATION_FEATURES, 6, 50, 8)
 
 
 # ------------------------------------------------------------- missingness

@@ -239,7 +239,7 @@ def eda_report(
         "top_categories_by_column": profile.top_categories_by_column(wide, None, 25, 20),
         "screen_features": screening_rows,
         "feature_signal_summary": screening.feature_signal_summary(screening_rows, stratum),
-        "signal_drilldown": screening.signal_drilldown(wide, screening_rows, stratum, target),
+        "signal_drilldown": screening.signal_drilldown(wide, screening_rows, stratum, target, annotations),
     }
 
 
