@@ -240,17 +240,19 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, name
         return df.withColumn(name, F.lit("test"))
     values = base.select(F.lit(0).alias("_g"), F.col("_h").alias("_v"))
     target = df.sparkSession.createDataFrame([(0, n_test, n, 0.0, float(2**53))], "_g int, _rank long, _n long, _min double, _max double")
-    t = Q.select_ranks(values, ["_g"], target, target_rows=1).first()["_value"]
-    below = base.filter(F.col("_h") < F.lit(t)).count()
+    t = Q.select_ranks(values, ["_g"], target, target_rows=1, largest_group=n).first()["_value"]
+    counts = base.agg(
+        F.sum(F.when(F.col("_h") < F.lit(t), 1).otherwise(0)), F.sum(F.when(F.col("_h") == F.lit(t), 1).otherwise(0))
+    ).first()
+    below, n_ties = int(counts[0]), int(counts[1])
     need = n_test - below
     ties = base.filter(F.col("_h") == F.lit(t))
-    n_ties = ties.count()
     if need >= n_ties:
         is_test = F.col("_h") <= F.lit(t)
     else:
         tv = ties.select(F.lit(0).alias("_g"), F.col("_mid").cast("double").alias("_v"))
         tt = df.sparkSession.createDataFrame([(0, need, n_ties, 0.0, float(2**62))], "_g int, _rank long, _n long, _min double, _max double")
-        u = Q.select_ranks(tv, ["_g"], tt, target_rows=1).first()["_value"]
+        u = Q.select_ranks(tv, ["_g"], tt, target_rows=1, largest_group=n_ties).first()["_value"]
         is_test = (F.col("_h") < F.lit(t)) | ((F.col("_h") == F.lit(t)) & (F.col("_mid").cast("double") <= F.lit(u)))
     return base.withColumn(name, F.when(is_test, "test").otherwise("train")).drop("_h", "_mid")
 

@@ -107,7 +107,13 @@ def merge_and_encode(
     ls, lt = stratum + suffixes[0], target + suffixes[0]
     drug = keys[1]
     out = filters.drop_missing(merged, [ls, lt]).select(col(ls), col(drug), col(lt))
-    vocab = features.ordinal_vocabularies(out, [ls, drug])
+    # The output's distinct values are those of the left rows that have at
+    # least one partner: a semi join finds them without multiplying rows.
+    rkeys = rclean.select(*[col(k).alias(f"_rk{i}") for i, k in enumerate(keys)])
+    matched = filters.drop_missing(lclean, [stratum, target]).join(
+        rkeys, on=[col(k).eqNullSafe(F.col(f"_rk{i}")) for i, k in enumerate(keys)], how="left_semi"
+    )
+    vocab = features.ordinal_vocabularies(matched.select(col(stratum).alias(ls), col(drug)), [ls, drug])
     coded = features.apply_ordinal(out, vocab)
     data = coded.select(col(ls), col(drug), col(lt), F.col(ls + "_code").alias(stratum + "_code"), F.col(drug + "_code"))
     counts = {

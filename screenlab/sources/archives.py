@@ -9,10 +9,9 @@ go through the same typing step as plain CSV files.
 
 from __future__ import annotations
 
-import sys
-
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 

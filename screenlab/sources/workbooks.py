@@ -15,11 +15,10 @@ header and the cell kinds; the second job produces the rows.
 
 from __future__ import annotations
 
-import sys
-
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
