@@ -160,7 +160,7 @@ def fit_mode_fill(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return top.select("column", F.col("value").alias("fill_value"))
 
 
-def _as_dict(fitted: DataFrame, key: str, *values: str) -> dict:
+def collect_fitted(fitted: DataFrame, key: str, *values: str) -> dict:
     """Collect a per-column fitted table (one row per column: bounded)."""
     rows = fitted.collect()
     if len(values) == 1:
@@ -351,12 +351,12 @@ def fit_preprocess(
     if categorical is None:
         categorical = [f.name for f in train.schema.fields if isinstance(f.dataType, T.StringType)]
     numeric, categorical = list(numeric), list(categorical)
-    medians = _as_dict(fit_median_fill(train, numeric, **quantile_kwargs), "column", "fill_value") if numeric else {}
+    medians = collect_fitted(fit_median_fill(train, numeric, **quantile_kwargs), "column", "fill_value") if numeric else {}
     numeric = [c for c in numeric if c in medians]
     filled = apply_fill(train, medians, "double")
-    scales = _as_dict(fit_standard_scale(filled, numeric), "column", "mean", "scale") if numeric else {}
-    modes = _as_dict(fit_mode_fill(train, categorical), "column", "fill_value") if categorical else {}
+    scales = collect_fitted(fit_standard_scale(filled, numeric), "column", "mean", "scale") if numeric else {}
+    modes = collect_fitted(fit_mode_fill(train, categorical), "column", "fill_value") if categorical else {}
     categorical = [c for c in categorical if c in modes]
     vocab = materialize(one_hot_vocabulary(train, categorical), cut_lineage=True) if categorical else None
-    widths = _as_dict(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("w")), "column", "w") if vocab is not None else {}
+    widths = collect_fitted(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("w")), "column", "w") if vocab is not None else {}
     return PreprocessModel(numeric, categorical, medians, scales, modes, vocab, widths)

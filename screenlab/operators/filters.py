@@ -140,3 +140,19 @@ def require_not_missing(df: DataFrame, name: str) -> DataFrame:
     message = F.lit(f"column {name} has a missing value")
     guard = F.when(is_missing(df, name), F.raise_error(message)).otherwise(F.lit(None))
     return df.filter(guard.isNull())
+
+
+def keep_latest(df: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: the row with the highest ``version``.
+
+    Ties (exact repeats, or equal versions) are broken by the row's other
+    values, so the choice never depends on partitioning.  Rows with a null key
+    are kept as they are.  Each key's rows are reduced map-side to one
+    candidate per task before the shuffle.
+    """
+    others = [c for c in df.columns if c not in (key, version)]
+    best = F.max(F.struct(col(version).alias(version), *[col(c).alias(c) for c in others])).alias("_best")
+    keyed = df.filter(col(key).isNotNull()).groupBy(col(key)).agg(best)
+    latest = keyed.select(col(key), *[F.col("_best").getField(c).alias(c) for c in [version, *others]])
+    unkeyed = df.filter(col(key).isNull())
+    return latest.select(*[col(c) for c in df.columns]).unionByName(unkeyed)

@@ -28,7 +28,7 @@ from screenlab.functions.stats import corrected_kurtosis, corrected_skewness
 from screenlab.operators import quantiles as Q
 from screenlab.operators.joins import top_values
 from screenlab.operators.projections import unpivot_columns
-from screenlab.session import broadcast_if_small, materialize
+from screenlab.session import materialize
 
 #: Percent points of the response profile.
 TARGET_PERCENTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
@@ -551,5 +551,25 @@ __all__ = [
     "category_signal",
     "extreme_categories",
     "group_shares_with_box",
-    "broadcast_if_small",
 ]
+
+
+def replicate_summary(df: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    """Per key combination: how many curves it has and how far their responses
+    spread (count of non-missing values, mean, sample std, min, max, range).
+
+    Sizes replicate groups before a join on these keys multiplies them.
+    """
+    v = clean_double(df, target)
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & col(k).isNotNull()
+    agg = df.filter(cond).groupBy(*[col(k) for k in keys]).agg(
+        F.count(F.lit(1)).cast("long").alias("curves"),
+        F.count(v).cast("long").alias("responses"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    return agg.withColumn("range", F.col("max") - F.col("min"))

@@ -19,7 +19,6 @@ from screenlab.functions.columns import (
     is_float_type,
     is_missing,
     is_numeric_type,
-    present_columns,
 )
 
 #: Identifier columns of screen tables that carry no signal for a model.
@@ -198,5 +197,4 @@ __all__ = [
     "fill_category",
     "missing_indicators",
     "unpivot_columns",
-    "present_columns",
 ]

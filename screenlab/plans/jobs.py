@@ -212,7 +212,7 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Centring and scaling constants of the raw numeric features after imputation."""
     raw = _raw(spark, folder)
-    fills = features._as_dict(features.fit_median_fill(raw, RAW_NUMERIC_FEATURES), "column", "fill_value")
+    fills = features.collect_fitted(features.fit_median_fill(raw, RAW_NUMERIC_FEATURES), "column", "fill_value")
     filled = features.apply_fill(raw, fills)
     return features.fit_standard_scale(filled, [c for c in RAW_NUMERIC_FEATURES if c in fills])
 
@@ -220,7 +220,7 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot vocabularies of every text column of the annotated screen."""
     wide = _wide(spark, folder)
-    modes = features._as_dict(features.fit_mode_fill(wide), "column", "fill_value")
+    modes = features.collect_fitted(features.fit_mode_fill(wide), "column", "fill_value")
     cols = [c for c in wide.columns if c in modes]
     return features.one_hot_vocabulary(wide, cols)
 
@@ -540,3 +540,16 @@ def eda_report(spark: SparkSession, folder: str) -> DataFrame:
 
     parts = pipelines.eda_report(_raw(spark, folder), _wide(spark, folder), decode_lookup(spark, folder))
     return pipelines.report_table(parts)
+
+
+# ------------------------------------------------------------ curve hygiene
+
+
+def latest_fits(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per curve of the raw screen: its latest fit (highest result id)."""
+    return filters.keep_latest(_raw(spark, folder), "NLME_CURVE_ID", "NLME_RESULT_ID")
+
+
+def replicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate curves and response spread per cell line and compound of the raw screen."""
+    return profile.replicate_summary(_raw(spark, folder), [SCREEN_KEY, "DRUG_ID"], TARGET)

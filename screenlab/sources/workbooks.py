@@ -15,7 +15,6 @@ header and the cell kinds; the second job produces the rows.
 
 from __future__ import annotations
 
-import io
 import posixpath
 import re
 import sys

@@ -17,7 +17,7 @@ def test_mode_ties_and_nulls(spark):
 
 def test_median_fill_then_population_scale(spark):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 4.0, None]], "x double")
-    fills = features._as_dict(features.fit_median_fill(df, ["x"]), "column", "fill_value")
+    fills = features.collect_fitted(features.fit_median_fill(df, ["x"]), "column", "fill_value")
     assert fills == {"x": 2.5}
     filled = features.apply_fill(df, fills)
     scale = features.fit_standard_scale(filled, ["x"]).collect()[0]

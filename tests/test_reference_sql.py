@@ -23,7 +23,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["group_summary", "cancer_type_profile", "merge_and_encode", "missingness_correlation", "clean_and_encode", "label_encode"],
+    ["group_summary", "cancer_type_profile", "merge_and_encode", "missingness_correlation", "clean_and_encode", "label_encode", "latest_fits"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
