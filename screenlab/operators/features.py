@@ -153,8 +153,7 @@ def fit_mode_fill(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """``(column, fill_value)``: the most frequent non-null value of each
     column, ties to the first in code-point order; all-null columns give no row."""
     columns = string_columns(df) if columns is None else list(columns)
-    long = unpivot_columns(df, columns, "string").filter(F.col("value").isNotNull())
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
+    counts = category_counts(df, columns).withColumnRenamed("count", "_c")
     w = Window.partitionBy("column").orderBy(F.col("_c").desc(), F.col("value").asc())
     top = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     return top.select("column", F.col("value").alias("fill_value"))
@@ -355,8 +354,27 @@ def fit_preprocess(
     numeric = [c for c in numeric if c in medians]
     filled = apply_fill(train, medians, "double")
     scales = collect_fitted(fit_standard_scale(filled, numeric), "column", "mean", "scale") if numeric else {}
-    modes = collect_fitted(fit_mode_fill(train, categorical), "column", "fill_value") if categorical else {}
+    if not categorical:
+        return PreprocessModel(numeric, [], medians, scales, {}, None, {})
+    # One scan counts every (column, value); modes, vocabularies and widths
+    # all come from that small cached table.
+    counts = category_counts(train, categorical).cache()
+    w = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
+    top = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+    modes = collect_fitted(top.select("column", F.col("value").alias("fill_value")), "column", "fill_value")
     categorical = [c for c in categorical if c in modes]
-    vocab = materialize(one_hot_vocabulary(train, categorical), cut_lineage=True) if categorical else None
-    widths = collect_fitted(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("w")), "column", "w") if vocab is not None else {}
+    pos = ordered_positions(counts.select("column", "value"), ["column"], ["value"], name="position")
+    vocab = pos.select(
+        "column",
+        F.col("position").cast("int"),
+        F.col("value").alias("category"),
+        F.concat(F.col("column"), F.lit("_"), F.col("value")).alias("output_name"),
+    ).cache()
+    widths = collect_fitted(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("w")), "column", "w")
     return PreprocessModel(numeric, categorical, medians, scales, modes, vocab, widths)
+
+
+def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, value, count)`` over the non-null values of text columns, one scan."""
+    long = unpivot_columns(df, list(columns), "string").filter(F.col("value").isNotNull())
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: comparing Spark results with reference rows."""
+"""Helpers shared by the tests: comparing Spark results with expected rows."""
 
 from __future__ import annotations
 
@@ -39,6 +39,6 @@ def canonical(rows, digits: int = 9):
 
 def assert_same_rows(spark_rows, ref_rows, digits: int = 9, label: str = ""):
     a, b = canonical(spark_rows, digits), canonical(ref_rows, digits)
-    assert len(a) == len(b), f"{label}: {len(a)} rows against {len(b)} reference rows"
+    assert len(a) == len(b), f"{label}: {len(a)} rows against {len(b)} expected rows"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
     assert not bad, f"{label}: {len(bad)} differing rows, first {bad[:3]}"

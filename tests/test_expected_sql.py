@@ -1,4 +1,4 @@
-"""Each named job against its DuckDB reference query, on two table folders."""
+"""Each named job against the DuckDB statement of its expected result, on two table folders."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ import pytest
 from frames import assert_same_rows, duckdb_views
 
 from screenlab.plans import jobs
-from screenlab.plans.reference_sql import reference_sql
+from screenlab.plans.expected_sql import expected_sql
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     con = duckdb_views(sf001)
     ref = con.execute(SQL[name]).fetchall()
@@ -25,7 +25,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     "name",
     ["group_summary", "cancer_type_profile", "merge_and_encode", "missingness_correlation", "clean_and_encode", "label_encode", "latest_fits"],
 )
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     ref = duckdb_views(odd).execute(SQL[name]).fetchall()
     assert_same_rows([tuple(r) for r in df.collect()], ref, 9, name)

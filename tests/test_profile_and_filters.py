@@ -9,7 +9,7 @@ from screenlab.functions.columns import round_half_even
 from screenlab.operators import filters, joins, profile, projections
 
 
-def test_shape_statistics_of_the_fixture_column(spark):
+def test_shape_statistics_of_a_hand_computed_column(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 10, -7.5]], "x double")
     r = profile.describe_target(df, "x", {"p25": 0.25, "p50": 0.5}).collect()[0]
     assert r["p50"] == pytest.approx(2.5) and r["p25"] == pytest.approx(1.25)

@@ -56,7 +56,7 @@ def test_grouped_quantiles_match_numpy(spark, window_rows):
             assert got[(g, q)] == pytest.approx(float(np.quantile(vals, q)), rel=1e-9, abs=1e-12)
 
 
-def test_ungrouped_quantiles_and_the_fixture_values(spark):
+def test_ungrouped_quantiles_of_a_hand_computed_column(spark):
     df = _frame(spark, [("x", float(v)) for v in [1, 2, 3, 4, 10, -7.5]])
     got = {r["quantile"]: r["value"] for r in Q.quantiles(df, "v", [0.25, 0.5]).collect()}
     assert got[0.5] == pytest.approx(2.5)
