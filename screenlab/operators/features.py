@@ -78,11 +78,12 @@ def apply_codes(
     replaced by the filled text).  ``unseen='error'`` fails the job on a value
     missing from the vocabulary; ``unseen='minus_one'`` codes it -1.
     """
-    vocab = materialize(vocab)
+    vocab = vocab.cache()
+    sizes = collect_fitted(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("n")), "column", "n")
     out = df
     for i, c in enumerate(columns):
         v = vocab.filter(F.col("column") == F.lit(c)).select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_k{i}"))
-        nv = v.count()
+        nv = sizes.get(c, 0)
         if fill is not None:
             out = out.withColumn(c, _fill_string(col(c), fill))
         out = out.join(broadcast_if_small(v, nv), on=col(c).cast(v.schema[f"_v{i}"].dataType) == F.col(f"_v{i}"), how="left")
