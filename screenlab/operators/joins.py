@@ -90,18 +90,25 @@ def keep_top_cross(df: DataFrame, row: str, column: str, k_row: int = 5, k_col:
 
 
 def keep_supported(
-    df: DataFrame, stratum: str, feature: str, target: str, min_total: int = 2000, min_per_cat: int = 50
+    df: DataFrame,
+    stratum: str,
+    feature: str,
+    target: str,
+    min_total: int = 2000,
+    min_per_cat: int = 50,
+    top_k: int | None = None,
 ) -> DataFrame:
     """Input rows whose stratum and feature category are large enough.
 
     Rows missing the stratum, feature or target are dropped; the support rules
-    are those of the stratified ANOVA.  Surviving rows pass unchanged.
+    are those of the stratified ANOVA (optionally only the ``top_k`` largest
+    categories per stratum).  Surviving rows pass unchanged.
     """
     from screenlab.operators.screening import feature_long_form, supported_cells
 
     base = df.filter(is_present(df, stratum) & is_present(df, feature) & is_present(df, target))
     long = feature_long_form(base, stratum, [feature], target)
-    cells = supported_cells(long, min_total, min_per_cat).select(
+    cells = supported_cells(long, min_total, min_per_cat, top_k).select(
         F.col("stratum").alias("_ks"), F.col("category").alias("_kc")
     )
     cond = (col(stratum) == F.col("_ks")) & (col(feature).cast("string") == F.col("_kc"))

@@ -435,15 +435,36 @@ def group_summary(df: DataFrame, by: str, target: str, limit: int = 20, **quanti
     )
 
 
-def rank_groups(df: DataFrame, by: str, target: str, top: int = 10, **quantile_kwargs) -> DataFrame:
-    """The ``top`` largest groups ordered by median response (most sensitive
-    first, ties by name; a group without values last)."""
+def rank_groups(
+    df: DataFrame, by: str, target: str, top: int = 10, stat: str = "median", **quantile_kwargs
+) -> DataFrame:
+    """The ``top`` largest groups ordered by their median (or mean) response,
+    most sensitive first; ties by name; a group without values last."""
+    if stat not in ("median", "mean"):
+        raise ValueError(f"stat must be 'median' or 'mean', not {stat!r}")
     groups = materialize(_top_groups(df, by, top))
     sub = df.join(F.broadcast(groups.select(col(by))), on=by, how="left_semi")
-    med = Q.median_column(sub, target, [by], **quantile_kwargs)
-    out = groups.join(med, on=by, how="left")
-    w = Window.orderBy(F.col("median").asc_nulls_last(), col(by).asc())
-    return out.select(col(by), F.col("n").cast("long"), "median", F.row_number().over(w).cast("int").alias("rank"))
+    if stat == "median":
+        value = Q.median_column(sub, target, [by], **quantile_kwargs)
+    else:
+        value = sub.select(col(by), clean_double(sub, target).alias("_v")).groupBy(col(by)).agg(F.avg("_v").alias("mean"))
+    out = groups.join(value, on=by, how="left")
+    w = Window.orderBy(F.col(stat).asc_nulls_last(), col(by).asc())
+    return out.select(col(by), F.col("n").cast("long"), stat, F.row_number().over(w).cast("int").alias("rank"))
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[tuple[str, bool]] | None = None) -> DataFrame:
+    """The first ``n`` rows after a multi-key sort, with a 1-based ``rank``.
+
+    ``order_by`` lists ``(column, ascending)`` pairs; nulls sort last in every
+    key.  Each task keeps its own top ``n`` before the final merge, so the
+    table is never fully sorted.  Without ``order_by`` any ``n`` rows are taken.
+    """
+    if not order_by:
+        return df.limit(n)
+    keys = [col(c).asc_nulls_last() if asc else col(c).desc_nulls_last() for c, asc in order_by]
+    top = df.orderBy(*keys).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("int"))
 
 
 def median_pivot(

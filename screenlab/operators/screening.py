@@ -50,13 +50,14 @@ def feature_long_form(
     )
 
 
-def supported_cells(long: DataFrame, min_total: int, min_per_cat: int) -> DataFrame:
+def supported_cells(long: DataFrame, min_total: int, min_per_cat: int, top_k: int | None = None) -> DataFrame:
     """Cells (feature, stratum, category) that take part in the comparison.
 
     A stratum needs ``min_total`` rows (counted before categories are
     filtered); a category needs ``min_per_cat`` rows in its stratum; a stratum
-    then needs at least two categories left.  Returns per kept cell its count
-    ``n``, ``mean`` and population variance ``var``.
+    then needs at least two categories left.  With ``top_k`` only the ``top_k``
+    largest categories of each stratum (ties by category) take part.  Returns
+    per kept cell its count ``n``, ``mean`` and population variance ``var``.
     """
     cells = long.groupBy("feature", "stratum", "category").agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("var")
@@ -64,6 +65,9 @@ def supported_cells(long: DataFrame, min_total: int, min_per_cat: int) -> DataFr
     per_stratum = Window.partitionBy("feature", "stratum")
     cells = cells.withColumn("_total", F.sum("n").over(per_stratum))
     cells = cells.filter((F.col("_total") >= min_total) & (F.col("n") >= min_per_cat))
+    if top_k is not None:
+        by_size = per_stratum.orderBy(F.col("n").desc(), F.col("category").asc())
+        cells = cells.withColumn("_r", F.row_number().over(by_size)).filter(F.col("_r") <= top_k).drop("_r")
     cells = cells.withColumn("k", F.count(F.lit(1)).over(per_stratum))
     return cells.filter(F.col("k") >= 2).drop("_total")
 
@@ -175,15 +179,10 @@ def sort_screening(results: DataFrame, stratum: str) -> DataFrame:
 
 def preview_ranked(results: DataFrame, stratum: str, n: int = 5) -> DataFrame:
     """The first ``n`` screening rows in strength order, with a 1-based ``rank``."""
-    w = Window.orderBy(
-        F.col("eta2").desc_nulls_last(),
-        F.col("median_range").desc_nulls_last(),
-        F.col("p_value").asc_nulls_last(),
-        F.col("feature").asc_nulls_last(),
-        col(stratum).asc_nulls_last(),
-    )
-    top = sort_screening(results, stratum).limit(n)
-    return top.withColumn("rank", F.row_number().over(w).cast("int"))
+    from screenlab.operators.profile import preview
+
+    order = [("eta2", False), ("median_range", False), ("p_value", True), ("feature", True), (stratum, True)]
+    return preview(results, n, order)
 
 
 def feature_signal_summary(results: DataFrame, stratum: str, alpha: float = 0.001) -> DataFrame:

@@ -113,3 +113,23 @@ def test_top_values_break_ties_by_value(spark):
     df = spark.createDataFrame([(v,) for v in "bbaacd"], "v string")
     got = [(r["v"], r["rank"]) for r in joins.top_values(df, "v", 3).orderBy("rank").collect()]
     assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_preview_sorts_with_mixed_directions_and_nulls_last(spark):
+    df = spark.createDataFrame([(1, None), (1, 2.0), (2, 1.0), (None, 5.0), (2, 3.0)], "a int, b double")
+    rows = profile.preview(df, 4, [("a", False), ("b", True)]).collect()
+    assert [(r["a"], r["b"], r["rank"]) for r in rows] == [(2, 1.0, 1), (2, 3.0, 2), (1, 2.0, 3), (1, None, 4)]
+
+
+def test_rank_groups_by_mean(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 9.0), ("a", 2.0), ("b", 3.0), ("b", 3.0)], "g string, y double")
+    by_mean = [r["g"] for r in profile.rank_groups(df, "g", "y", 2, stat="mean").orderBy("rank").collect()]
+    by_median = [r["g"] for r in profile.rank_groups(df, "g", "y", 2).orderBy("rank").collect()]
+    assert by_mean == ["b", "a"] and by_median == ["a", "b"]
+
+
+def test_keep_supported_with_top_k(spark):
+    rows = [("T", c, 1.0) for c, n in (("x", 30), ("y", 20), ("z", 10)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "s string, f string, y double")
+    kept = joins.keep_supported(df, "s", "f", "y", 1, 5, top_k=2)
+    assert sorted({r["f"] for r in kept.collect()}) == ["x", "y"] and kept.count() == 50
