@@ -103,7 +103,9 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     )
 
 
-def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) -> DataFrame:
+def density_curve(
+    df: DataFrame, value: str, grid: int = 200, bins: int = 50, prebin: int | None = None
+) -> DataFrame:
     """Gaussian kernel density over ``grid`` points from the minimum to the maximum.
 
     The bandwidth is ``s * n^(-1/5)`` with ``s`` the sample standard deviation
@@ -111,7 +113,14 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
     ``bins``-bin histogram: ``density * n * (max - min) / bins``.  Every value
     adds its kernel to every grid point inside the task that reads it; the
     per-point sums are aggregated map-side, so the work is spread over all
-    tasks and only ``grid`` partial sums per task are shuffled.  No rows when fewer than two values or zero spread.
+    tasks and only ``grid`` partial sums per task are shuffled.  No rows when
+    fewer than two values or zero spread.
+
+    With ``prebin`` the values are first counted into ``prebin`` equal-width
+    bins over ``[min, max]`` (a map-side aggregate) and each bin adds its count
+    times the kernel at its centre: the work is then ``prebin * grid`` whatever
+    the number of rows, at an error bounded by the bin width relative to the
+    bandwidth.  The default evaluates every value exactly.
     """
     vals = df.select(clean_double(df, value).alias("_v")).filter(F.col("_v").isNotNull())
     stats = vals.agg(
@@ -128,9 +137,16 @@ def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) ->
     h = s * n ** (-0.2)
     step = (mx - mn) / (grid - 1)
     point = F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point")
-    expanded = vals.select("_v", point)
+    if prebin:
+        width = (mx - mn) / prebin
+        idx = F.least(F.floor((F.col("_v") - F.lit(mn)) / F.lit(width)), F.lit(prebin - 1))
+        centres = vals.groupBy(idx.alias("_b")).agg(F.count(F.lit(1)).alias("_w"))
+        points = centres.select((F.lit(mn) + (F.col("_b") + 0.5) * F.lit(width)).alias("_v"), "_w")
+    else:
+        points = vals.select("_v", F.lit(1).alias("_w"))
+    expanded = points.select("_v", "_w", point)
     x = F.when(F.col("point") == grid - 1, F.lit(mx)).otherwise(F.lit(mn) + F.col("point") * F.lit(step))
-    kern = F.exp(-F.pow(x - F.col("_v"), 2) / F.lit(2 * h * h))
+    kern = F.col("_w") * F.exp(-F.pow(x - F.col("_v"), 2) / F.lit(2 * h * h))
     sums = expanded.groupBy("point").agg(F.sum(kern).alias("_k"))
     norm = n * h * math.sqrt(2 * math.pi)
     dens = F.col("_k") / F.lit(norm)

@@ -61,3 +61,11 @@ def test_missingness_correlation_against_numpy(spark):
             assert got[(x, y)] == pytest.approx(ref[i, j], rel=1e-9)
     assert got[("a", "k")] is None and got[("k", "k")] is None
     assert len(got) == 16
+
+
+def test_prebinned_density_is_close_to_exact(spark):
+    rng = random.Random(8)
+    df = spark.createDataFrame([(rng.gauss(0, 1),) for _ in range(5000)], "x double")
+    exact = [r["density"] for r in distributions.density_curve(df, "x").orderBy("point").collect()]
+    binned = [r["density"] for r in distributions.density_curve(df, "x", prebin=4096).orderBy("point").collect()]
+    assert np.allclose(binned, exact, rtol=1e-3, atol=1e-6)
