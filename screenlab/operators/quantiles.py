@@ -227,7 +227,6 @@ def quantiles(
         )
 
     if n_big == 0:
-        stats.unpersist()
         result = small_path(values).select(*out_keys, "quantile", "value")
         return (result, n_groups) if with_groups else result
 
