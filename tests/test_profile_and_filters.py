@@ -133,3 +133,12 @@ def test_keep_supported_with_top_k(spark):
     df = spark.createDataFrame(rows, "s string, f string, y double")
     kept = joins.keep_supported(df, "s", "f", "y", 1, 5, top_k=2)
     assert sorted({r["f"] for r in kept.collect()}) == ["x", "y"] and kept.count() == 50
+
+
+def test_keep_latest_breaks_ties_by_values_and_keeps_null_keys(spark):
+    df = spark.createDataFrame(
+        [(1, 10, "a"), (1, 11, "b"), (1, 11, None), (2, 5, "x"), (2, 5, "x"), (None, 1, "n"), (None, 1, "n")],
+        "curve int, fit int, v string",
+    )
+    got = sorted(filters.keep_latest(df, "curve", "fit").collect(), key=str)
+    assert got == sorted([(1, 11, "b"), (2, 5, "x"), (None, 1, "n"), (None, 1, "n")], key=str)
