@@ -143,3 +143,20 @@ def join_missing_indicators(
     )
     joined = li.filter(F.col("_jk").isNotNull()).join(ri.filter(F.col("_jk").isNotNull()), on="_jk", how="inner")
     return joined.select(*[col(lout[c]) for c in lnames], *[col(rout[c]) for c in rnames])
+
+
+def annotate(
+    df: DataFrame, lookup: DataFrame, key: str, columns: Sequence[str], prefix: str = "", flag: str = "annotated"
+) -> DataFrame:
+    """Left-join lookup columns onto every row by ``key``, with a ``flag`` telling
+    whether the key was found.  Lookup keys must be unique; the lookup is
+    broadcast after its size is checked.
+    """
+    lk = lookup.select(col(key).alias("_ak"), *[col(c).alias(prefix + c) for c in columns]).withColumn("_hit", F.lit(True))
+    n = lk.count()
+    joined = df.join(broadcast_if_small(lk, n), on=col(key) == F.col("_ak"), how="left")
+    return joined.select(
+        *[col(c) for c in df.columns],
+        *[col(prefix + c) for c in columns],
+        F.coalesce(F.col("_hit"), F.lit(False)).alias(flag),
+    )

@@ -553,3 +553,12 @@ def latest_fits(spark: SparkSession, folder: str) -> DataFrame:
 def replicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate curves and response spread per cell line and compound of the raw screen."""
     return profile.replicate_summary(_raw(spark, folder), [SCREEN_KEY, "DRUG_ID"], TARGET)
+
+
+def compound_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw curves with the compound sheet's target, pathway and screening site
+    (prefixed ``COMPOUND_``), and whether the compound is on the sheet."""
+    compounds = load_table(spark, folder, "compounds")
+    return joins.annotate(
+        _raw(spark, folder), compounds, "DRUG_ID", ["TARGET", "TARGET_PATHWAY", "SCREENING_SITE"], "COMPOUND_", "annotated"
+    )
