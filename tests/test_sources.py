@@ -155,3 +155,30 @@ def test_workbook_sheets(spark):
     assert [tuple(r) for r in decode.collect()] == [("BRCA", "Breast")]
     with pytest.raises(Exception, match="no sheet"):
         read_workbooks(spark, folder, "Missing").collect()
+
+
+def test_workbook_cell_kinds(spark):
+    """Made up for the test: boolean, formula-string and numeric cells in one text column."""
+    folder = tempfile.mkdtemp(prefix="xlsx-kinds-")
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheet = _sheet(
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>mixed</t></is></c><c r="B1" t="inlineStr"><is><t>num</t></is></c></row>'
+        '<row r="2"><c r="A2" t="b"><v>1</v></c><c r="B2"><v>2.5</v></c></row>'
+        '<row r="3"><c r="A3" t="str"><f>A1</f><v>from formula</v></c><c r="B3"><v>-1</v></c></row>'
+        '<row r="4"><c r="A4"><v>42</v></c></row>'
+    )
+    with zipfile.ZipFile(os.path.join(folder, "kinds.xlsx"), "w") as zf:
+        zf.writestr(
+            "xl/workbook.xml",
+            f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="Only" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        )
+        zf.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+    df = read_workbooks(spark, folder, 0)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("mixed", "string"), ("num", "double")]
+    assert sorted(df.collect(), key=str) == sorted([("TRUE", 2.5), ("from formula", -1.0), ("42", None)], key=str)
