@@ -32,15 +32,19 @@ def ordered_positions(df: DataFrame, part: Sequence[str], order: Sequence[str],
     """Add the 0-based position of each row inside its ``part`` group by ``order``.
 
     Rows are range-partitioned on ``part + order``; each task numbers its own
-    rows and a small table of per-task counts turns local numbers into global
-    positions.  Rows must be distinct on ``part + order``.
+    rows, the numbered table is kept (cached), and a small table of per-task
+    counts over that same table turns local numbers into global positions.
+    Rows must be distinct on ``part + order``.
     """
     part, order = list(part), list(order)
     spark = df.sparkSession
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     ranged = df.repartitionByRange(n, *[col(c) for c in part + order]).withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", *[col(c) for c in part]).orderBy(*[col(c) for c in order])
-    ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    # Number the rows once and keep that numbering: the per-task counts below
+    # must come from the same partitioning, which a second evaluation of the
+    # range partitioning (new sample, new bounds) would not guarantee.
+    ranged = materialize(ranged.withColumn("_local", F.row_number().over(local) - 1))
     counts = ranged.groupBy("_pid", *[col(c) for c in part]).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*[col(c) for c in part]).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")

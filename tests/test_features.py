@@ -100,3 +100,21 @@ def test_split_of_eleven_rows(spark):
     df = spark.range(11).repartition(4)
     out = features.train_test_split(df, 0.2, 42)
     assert out.filter("split = 'test'").count() == 3 and out.count() == 11
+
+
+def test_positions_do_not_rely_on_exchange_reuse(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.exchange.reuse", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        vals = spark.range(0, 20000).select(
+            (F.col("id") % 3).cast("string").alias("column"), (F.col("id") * 7919 % 20011).cast("string").alias("value")
+        ).distinct()
+        pos = features.ordered_positions(vals, ["column"], ["value"]).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    for c in "012":
+        rows = sorted((r for r in pos if r["column"] == c), key=lambda r: r["value"])
+        assert [r["position"] for r in rows] == list(range(len(rows)))
