@@ -232,7 +232,9 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, name
     found by exact distributed rank selection (no global sort).  Rows tied on
     the hash are identical copies; the ones needed to fill the exact count are
     chosen by their position in the scan, so the labelled multiset does not
-    depend on partitioning.
+    depend on partitioning.  The input is evaluated several times and must
+    give the same rows in the same task order each time, as a table scan does;
+    put a checkpoint in front of a non-deterministic input.
     """
     cols = list(df.columns)
     base = df.withColumn("_h", _hash53(cols, seed)).withColumn("_mid", F.monotonically_increasing_id())
