@@ -82,7 +82,7 @@ def apply_codes(
     replaced by the filled text).  ``unseen='error'`` fails the job on a value
     missing from the vocabulary; ``unseen='minus_one'`` codes it -1.
     """
-    vocab = vocab.cache()
+    vocab = materialize(vocab)
     sizes = collect_fitted(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("n")), "column", "n")
     out = df
     for i, c in enumerate(columns):
@@ -364,19 +364,19 @@ def fit_preprocess(
     if not categorical:
         return PreprocessModel(numeric, [], medians, scales, {}, None, {})
     # One scan counts every (column, value); modes, vocabularies and widths
-    # all come from that small cached table.
-    counts = category_counts(train, categorical).cache()
+    # all come from that small table.
+    counts = materialize(category_counts(train, categorical))
     w = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
     top = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     modes = collect_fitted(top.select("column", F.col("value").alias("fill_value")), "column", "fill_value")
     categorical = [c for c in categorical if c in modes]
     pos = ordered_positions(counts.select("column", "value"), ["column"], ["value"], name="position")
-    vocab = pos.select(
+    vocab = materialize(pos.select(
         "column",
         F.col("position").cast("int"),
         F.col("value").alias("category"),
         F.concat(F.col("column"), F.lit("_"), F.col("value")).alias("output_name"),
-    ).cache()
+    ))
     widths = collect_fitted(vocab.groupBy("column").agg(F.count(F.lit(1)).alias("w")), "column", "w")
     return PreprocessModel(numeric, categorical, medians, scales, modes, vocab, widths)
 

@@ -150,7 +150,7 @@ def select_ranks(
             (F.col("t._below") + F.col("h._prev")).alias("_below"),
             F.col("h._c").alias("_cnt"),
         )
-        state = materialize(state.filter(~is_open).unionByName(moved), cut_lineage=round_no > 0)
+        state = materialize(state.filter(~is_open).unionByName(moved))
 
     pick = state.select(*keys, "_rank", (F.col("_rank") - F.col("_below")).alias("_pos"), "_lo", "_hi")
     if refined:
@@ -195,8 +195,7 @@ def quantiles(
     Returns the group columns, ``quantile`` (the fraction) and ``value``.
     Groups without any non-missing value produce no rows.
 
-    One small job measures every group (count, minimum, maximum; the result is
-    cached for reuse).  Groups of at most ``window_rows`` values are answered
+    One small job measures every group (count, minimum, maximum).  Groups of at most ``window_rows`` values are answered
     by Spark's exact ``percentile`` aggregate in a single pass, whose buffer is
     then bounded by that measured size.  Larger groups go through the
     distributed selection of :func:`select_ranks`, so no task ever holds more
@@ -211,7 +210,7 @@ def quantiles(
     keys = [col(b) for b in by]
     fr = [float(f) for f in fractions]
     values = _values(df, value, by)
-    stats = group_value_stats(values, by).cache()
+    stats = materialize(group_value_stats(values, by))
     summary = stats.agg(
         F.count(F.lit(1)),
         F.sum(F.when(F.col("_n") > window_rows, 1).otherwise(0)),

@@ -1,14 +1,15 @@
-"""Session-level helpers: materialising small intermediate tables and choosing
-join strategies by measured size.
+"""Session-level helpers: computing an intermediate table once, and choosing join
+strategies by measured size.
 
-The library never sets session options of its own.  Where an iterative job
-needs its lineage cut, it uses the reliable checkpoint folder the session names
-in ``spark.checkpoint.dir``; without one it falls back to caching, which Spark
-recomputes from lineage if an executor is lost.
+The library sets no session options and keeps nothing in Spark's table cache: a
+cached table would answer later queries on the same path with old rows after new
+files arrive.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +17,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The reliable checkpoint folder of the session, if one is configured."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder.
+
+    It is the one that ``spark.checkpoint.dir`` names, which all machines share.
+    Only a session without that setting, as on a single machine, gets a new
+    temporary folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
-
-
-def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
-    """Compute a small intermediate table once and keep it for reuse.
-
-    With ``cut_lineage`` and a configured checkpoint folder the table is
-    written there (surviving executor loss without recomputation); otherwise it
-    is cached and counted.
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate table once and read it back from the checkpoint folder.
+
+    The files outlive lost executors, and the result belongs to this call alone.
     """
-    if cut_lineage and checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -50,9 +46,3 @@ def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_R
     adaptive execution may still broadcast it at run time).
     """
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def scalar(df: DataFrame):
-    """The single value of a one-row, one-column aggregate."""
-    row = df.first()
-    return None if row is None else row[0]
