@@ -176,13 +176,13 @@ def _sets(size: int):
 def duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8, text: str = "text") -> DataFrame:
     """Group texts whose sets of `size`-word shingles are similar, directly or through others.
 
-    Returns (doc_id, n_shingles, component_id) with one row per row of `docs`;
+    Returns (doc_id, n_shingles, component_id) with one row for each row of `docs`;
     component_id is the smallest doc_id of the group.  Words are runs without ASCII white
     space, A-Z lower-cased.  A text with fewer words is one shingle; a null text or one
     without words has no shingles and stays alone.  Rows that repeat a doc_id
-    stand for one text each and share a group.  doc_id must be an integer and not null.
+    stand for one text each and share a group; rows without a doc_id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
+    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
     signed = materialize(docs.mapInArrow(_signed(size), "doc_id long, n_shingles long, same binary, signature binary"))
     some = signed.filter("n_shingles > 0")
     nodes = some.groupBy("same").agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n_shingles"), F.min_by("signature", "doc_id").alias("signature"))
