@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlab.session import materialize
 
 
+def joined(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same components with one edge for each node, to the smallest node of its component."""
+    above: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = above[up]
+            x = up
+        return x
+
+    for a, b in edges:
+        a, b = root(a), root(b)
+        above[max(a, b)] = min(a, b)
+    return [(x, root(x)) for x in above if root(x) != x]
+
+
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlab.llm.components import components
+from screenlab.llm.components import components, joined
 from screenlab.llm.words import mix, shingles, word_runs
 from screenlab.session import materialize
 
@@ -118,7 +118,8 @@ def _around_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 same = (signs[a:b] == sign).mean(axis=1)
                 edges.update((ids[a + i], pivot) for i in np.flatnonzero(same >= NEAR))
                 rest = rest[same[rest - a] < CLOSE]
-        edges = [(x, y) for x, y in edges if x != y]
+        # Texts of one cluster meet under many keys; joined here, they leave one edge each.
+        edges = joined(edges)
         yield pa.record_batch([pa.array([x for x, _ in edges], pa.int64()), pa.array([y for _, y in edges], pa.int64())], names=["a", "b"])
 
 

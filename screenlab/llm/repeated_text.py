@@ -201,7 +201,8 @@ def remove_repeated(docs: DataFrame, text: str = "text") -> DataFrame:
     which do not remove from each other but share the spans found; rows without a doc_id
     are left out.
     """
-    blocks = parts = count_blocks(docs, text)
+    blocks = count_blocks(docs, text)
+    parts = 2 * blocks
     texts = in_blocks(docs, blocks, text)
     asked = texts.groupBy("block").applyInArrow(_ask(parts), MESSAGE)
     shared = asked.groupBy("part").applyInArrow(_answer, ANSWER)
