@@ -160,7 +160,8 @@ def _leaks(items: Items):
                         if edits <= spare:
                             place = max(int(begin + stop - size[k] - low[k]), 0)
                             key = (ids[run.first + t[k]], items.ids[i[k]])
-                            out[key] = min(out.get(key, (edits, place, 0)), (edits, place, int(size[k])))
+                            match = (edits, place, int(size[k]))
+                            out[key] = min(out.get(key, match), match)
             rows = [(d, i, place, edits, int(n)) for (d, i), (edits, place, n) in out.items()]
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
             yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=["doc_id", "item_id", "start_word", "n_edits", "item_words"])

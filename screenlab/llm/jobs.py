@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlab.llm import language_model, near_duplicates, quality, repeated_text, secrets, warc
+from screenlab.llm import contamination, language_model, near_duplicates, pieces, quality, repeated_lines, repeated_text, secrets, warc, weak_labels
 from screenlab.session import checkpoint_dir
 from screenlab.sources.tables import load_table
 
@@ -41,3 +42,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when long strings of earlier documents are removed."""
     return repeated_text.repetition_report(load_table(spark, folder, "documents"))
+
+
+def copied_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without later copies of repeated runs of lines."""
+    return repeated_lines.line_report(load_table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from disagreeing rules."""
+    return weak_labels.quality_scores(load_table(spark, folder, "documents"))
+
+
+def tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of the merge model in the folder that TOKENIZER_DIR names."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encoding_report(load_table(spark, folder, "documents"), model)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain items of the benchmark."""
+    return contamination.leaked_items(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))

@@ -68,6 +68,7 @@ def test_odd_rows_and_several_passes(spark, documents, monkeypatch):
     monkeypatch.setattr(contamination, "ITEM_BYTES", 50)
     docs = documents([None, "", item, (2, item), item[:40], "x " * 9000 + item]).selectExpr("*", "1 item_id")
     found = leaked_items(docs, benchmark(spark, [item, None, "", "too short", item + " more"])).collect()
+    assert {(r.item_words, r.n_edits) for r in found} == {(20, 0), (21, 1)}
     assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 0), (2, 0), (2, 4), (2, 4), (5, 0), (5, 4)]
     assert leaked_items(docs.limit(0), benchmark(spark, [item])).count() == 0
     assert leaked_items(docs, benchmark(spark, [])).count() == 0
