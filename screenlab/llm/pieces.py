@@ -12,6 +12,7 @@ give the ids of the SentencePiece library.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -29,14 +30,18 @@ BATCH = 16 << 20
 
 @dataclass
 class PieceModel:
-    """The pieces of a model.  Holds no library object, so it travels to tasks as it is."""
+    """The pieces of a model.  Holds no library object, so it travels to tasks as it is.
+
+    `scores` has each piece's id and score; `ends` has them as well, and None for strings
+    that other pieces end with.
+    """
 
     scores: dict[str, tuple[int, float]]
+    ends: dict[str, tuple[int, float] | None]
     bytes_of: list[bytes]
     byte_ids: list[int]
     unknown_id: int
     merges: bool
-    longest: int
     unknown_score: float
     _fits: dict[tuple[int, int], bool] = field(default_factory=dict)
 
@@ -59,7 +64,8 @@ class PieceModel:
         shown[unknown] = " ⁇ ".encode()
         for value, i in enumerate(byte_ids):
             shown[i] = bytes([value])
-        return cls(normal, shown, byte_ids, unknown, kind == 2, max(map(len, normal), default=1), min((x for _, x in normal.values()), default=0.0) - UNKNOWN_PENALTY)
+        ends = dict.fromkeys(p[i:] for p in normal for i in range(len(p))) | normal
+        return cls(normal, ends, shown, byte_ids, unknown, kind == 2, min((x for _, x in normal.values()), default=0.0) - UNKNOWN_PENALTY)
 
     def _follows(self, first: str, second: str) -> bool:
         """Whether merging the letters of both, best piece first, ends with exactly these two tokens."""
@@ -79,13 +85,15 @@ class PieceModel:
 
     def _extend(self, word: str, table: list[tuple[int, int, float]]) -> None:
         """Add the rows of the word's further prefixes: start and id of the last token, score so far."""
-        scores, fits = self.scores, self._fits
+        ends, fits = self.ends, self._fits
         for end in range(len(table), len(word) + 1):
             found = None
-            for start in range(max(0, end - self.longest), end):
-                piece = scores.get(word[start:end])
+            for start in range(end - 1, -1, -1):
+                piece = ends.get(word[start:end], ())
                 if piece is None:
                     continue
+                if not piece:
+                    break
                 if not self.merges:
                     total = table[start][2] + piece[1]
                     if found is None or total > found[2]:
@@ -99,7 +107,7 @@ class PieceModel:
                 if fit:
                     found = (start, piece[0], 0.0)
                     break
-            if found is None or not self.merges and word[end - 1] not in scores:
+            if found is None or not self.merges and word[end - 1] not in self.scores:
                 lone = (end - 1, -1, table[end - 1][2] + self.unknown_score)
                 found = lone if found is None or lone[2] > found[2] else found
             table.append(found)
@@ -133,8 +141,24 @@ class PieceModel:
             before = word
         return out
 
-    def decode(self, ids: Sequence[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids."""
+        sizes = np.array([len(x) for x in self.bytes_of])
+        data = np.frombuffer(b"".join(self.bytes_of) + b" ", dtype=np.uint8)
+        tokens = ids.flatten().to_numpy()
+        size, start = sizes[tokens], (np.cumsum(sizes) - sizes)[tokens]
+        total = np.concatenate([[0], np.cumsum(size)])
+        text = data[np.arange(total[-1]) + np.repeat(start - total[:-1], size)].tobytes()
+        counts = ids.value_lengths().fill_null(0).to_numpy()
+        bounds = total[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return pa.array([text[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])], pa.string())
+
+
+def _words(text: str) -> list[str]:
+    """The marked words of a text; empty ones have no tokens."""
+    if text.startswith(" ") or "  " in text or SPACE in text:
+        return _WORD.findall(SPACE + text.replace(" ", SPACE))
+    return f"{SPACE}{text}".replace(" ", f" {SPACE}").replace("\n", " \n ").split(" ") if text else []
 
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -142,11 +166,12 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 def _encoded(model: PieceModel, texts: list[str]) -> pa.ListArray:
     """Ids of a run of texts."""
-    seen: dict[str, int] = {}
+    seen: defaultdict[str, int] = defaultdict()
+    seen.default_factory = seen.__len__  # numbers words as they come
     uses, counts = [], []
     for text in texts:
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        uses.append(np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int32, len(words)))
+        words = _words(text)
+        uses.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
         counts.append(len(words))
     words = sorted(seen)
     ids = model.encode_words(words)
@@ -199,7 +224,7 @@ def decode_tokens(docs: DataFrame, model_path: str, tokens: str = "tokens", name
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([model.decode(x.as_py() or ()) for x in ids], pa.string())
+        return model.decode(ids)
 
     return docs.withColumn(name, decode(F.col(tokens)))
 

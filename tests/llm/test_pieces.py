@@ -11,7 +11,7 @@ import sentencepiece
 from screenlab.llm.pieces import PieceModel, encode_texts, encoding_report
 
 RANDOM = random.Random(11)
-ODD = [None, "", " ", "  two  spaces ", "tabs\tand\nlines\r\n\n", "Ünïcode 中文 \U0001f600\U0001f600 ß", "a" * 5000, "\0", "-- == ((( 12345 ''''", "    x = y"]
+ODD = [None, "", " ", " \n", "\n a \n\n b ", "  two  spaces ", "tabs\tand\nlines\r\n\n", "Ünïcode 中文 \U0001f600\U0001f600 ß", "a" * 5000, "\0", "-- == ((( 12345 ''''", "    x = y"]
 
 
 @pytest.fixture(scope="module")
