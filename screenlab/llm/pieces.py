@@ -25,7 +25,7 @@ SPACE = "▁"
 #: Score of a character that no piece covers, below the least score.
 UNKNOWN_PENALTY = 10.0
 #: Characters of text whose distinct words are encoded together.
-BATCH = 16 << 20
+BATCH = 4 << 20
 
 
 @dataclass

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlab.llm.blocks import count_blocks, cut, in_blocks, ordered, packed, unpacked
-from screenlab.llm.words import RollingHash, encoded_slices
+from screenlab.llm.words import RollingHash, encoded_slices, mix
 
 #: Bytes of a string that counts as repeated, and of the short strings that can lead it.
 LENGTH, LEADER = 50, 20
@@ -66,7 +66,8 @@ def _stretches(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     starts = np.flatnonzero(first)
     ends = np.append(valid, False)
     counts = np.add.reduceat(ends[:-1], starts, dtype=np.int64) if len(starts) else none
-    return leaders[starts], np.searchsorted(stops, starts, side="right"), starts, counts, buffer
+    # The smallest of many fingerprints is small: mixed again, they spread evenly over the buckets.
+    return mix(leaders[starts]), np.searchsorted(stops, starts, side="right"), starts, counts, buffer
 
 
 def _ask(parts: int):
@@ -136,6 +137,19 @@ def _send(parts: int):
     return send
 
 
+def _fingerprints(buffer: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Fingerprints of all strings of each stretch, the stretches lying end to end."""
+    stops, found, a = np.cumsum(sizes), [np.empty(0, np.uint64)], 0
+    while a < len(sizes):
+        begin = stops[a] - sizes[a]
+        b = max(a + 1, int(np.searchsorted(stops, begin + _RUN)))
+        counts = sizes[a:b] - LENGTH + 1
+        at = np.arange(counts.sum()) + np.repeat(np.arange(b - a) * (LENGTH - 1), counts)
+        found.append(RollingHash(buffer[begin : stops[b - 1]]).of(at, at + LENGTH))
+        a = b
+    return np.concatenate(found)
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Sort a bucket's strings and mark those that an earlier document has as well."""
     blocks = table.column("block").to_numpy()
@@ -144,10 +158,9 @@ def _compare(table: pa.Table) -> pa.Table:
     docs, starts, sizes = np.concatenate(docs), np.concatenate(starts).astype(np.int64), np.concatenate(sizes).astype(np.int64)
     buffer = np.concatenate(unpacked(table.column("data"), np.uint8))
     counts = sizes - LENGTH + 1
-    which = np.repeat(np.arange(len(counts)), counts)
-    inside = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = inside + (np.cumsum(sizes) - sizes)[which]
-    strings = RollingHash(buffer).of(at, at + LENGTH) if len(buffer) else np.empty(0, np.uint64)
+    which = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    inside = (np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+    strings = _fingerprints(buffer, sizes)
     order = np.argsort(strings)
     new = np.append(True, strings[order][1:] != strings[order][:-1])[: len(order)]
     begin = np.flatnonzero(new)

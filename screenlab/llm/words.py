@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -27,7 +27,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     base = np.full(n, _BASE, dtype=np.uint64)
@@ -43,7 +43,7 @@ class RollingHash:
     """Hashes of stretches [start, end) of one byte buffer."""
 
     def __init__(self, buffer: np.ndarray):
-        size = 1 << max(12, int(len(buffer)).bit_length())
+        size = 1 << max(21, int(len(buffer)).bit_length())  # mostly the same, so computed once
         power, self._back = _powers(size)
         self._sums = np.zeros(len(buffer) + 1, dtype=np.uint64)
         np.cumsum(_LETTERS[buffer] * power[: len(buffer)], out=self._sums[1:])
