@@ -32,7 +32,7 @@ _RUN = 1 << 19
 
 MESSAGE = "block int, part int, keys binary, many binary"
 ANSWER = "block int, part int, keys binary"
-STRETCHES = "block int, part int, keys binary, docs binary, starts binary, sizes binary, data binary"
+STRETCHES = "block int, part int, docs binary, starts binary, sizes binary, data binary"
 COVERED = "block int, docs binary, starts binary, stops binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -127,11 +127,11 @@ def _send(parts: int):
         data, sizes = _take(data, begin[order], sizes[order]), sizes[order]
         bounds = cut(leaders[order], parts)
         edges = np.concatenate([[0], np.cumsum(sizes)])[bounds]
-        columns = [packed(x[order], bounds) for x in (leaders, docs, starts.astype(np.int32))]
+        columns = [packed(x[order], bounds) for x in (docs, starts.astype(np.int32))]
         block = pa.array(np.full(parts, key[0].as_py(), np.int32))
         return pa.table(
             [block, pa.array(np.arange(parts, dtype=np.int32)), *columns, packed(sizes.astype(np.int32), bounds), packed(data, edges)],
-            names=["block", "part", "keys", "docs", "starts", "sizes", "data"],
+            names=["block", "part", "docs", "starts", "sizes", "data"],
         )
 
     return send
