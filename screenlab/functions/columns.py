@@ -68,12 +68,12 @@ def round_half_even(numerator: Column, denominator: Column, scale: float, decima
     """``round(scale * numerator / denominator, decimals)`` with ties to even.
 
     The product is formed from the integer counts before dividing, so a value
-    that is exactly halfway at the last kept digit is recognised as a tie.
+    that is exactly halfway at the last kept digit is recognised as a tie.  Null when
+    the denominator is 0.
     """
     factor = scale * (10 ** decimals)
-    return F.rint(F.lit(factor) * numerator.cast("double") / denominator.cast("double")) / F.lit(
-        float(10 ** decimals)
-    )
+    share = F.try_divide(F.lit(factor) * numerator.cast("double"), denominator.cast("double"))
+    return F.rint(share) / F.lit(float(10**decimals))
 
 
 def percent(count: Column, total: Column) -> Column:

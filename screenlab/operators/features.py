@@ -221,7 +221,8 @@ def one_hot_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _hash53(columns: Sequence[str], seed: int) -> Column:
-    h = F.xxhash64(F.lit(seed), *[col(c) for c in columns])
+    # The hash skips nulls; the flags keep rows apart that differ only in where they are null.
+    h = F.xxhash64(F.lit(seed), *[col(c) for c in columns], *[col(c).isNull() for c in columns])
     return F.pmod(h, F.lit(2**53)).cast("double")
 
 

@@ -94,8 +94,8 @@ def cleaning_audit(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFr
             F.struct(
                 F.lit(i).cast("int").alias("step"),
                 F.lit(label).alias("rule"),
-                F.col(f"_s{i - 1}").cast("long").alias("rows_before"),
-                F.col(f"_s{i}").cast("long").alias("rows_remaining"),
+                F.coalesce(F.col(f"_s{i - 1}"), F.lit(0)).cast("long").alias("rows_before"),
+                F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long").alias("rows_remaining"),
             )
             for i, (label, _) in enumerate(rules, start=1)
         ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from screenlab.functions.columns import col, is_present, require_columns
 from screenlab.operators.projections import missing_indicators, standardize_key
-from screenlab.session import broadcast_if_small
+from screenlab.session import broadcast_if_small, materialize
 
 
 def merge_tables(
@@ -108,11 +108,11 @@ def keep_supported(
 
     base = df.filter(is_present(df, stratum) & is_present(df, feature) & is_present(df, target))
     long = feature_long_form(base, stratum, [feature], target)
-    cells = supported_cells(long, min_total, min_per_cat, top_k).select(
+    cells = materialize(supported_cells(long, min_total, min_per_cat, top_k).select(
         F.col("stratum").alias("_ks"), F.col("category").alias("_kc")
-    )
+    ))
     cond = (col(stratum) == F.col("_ks")) & (col(feature).cast("string") == F.col("_kc"))
-    return base.join(cells, on=cond, how="left_semi")
+    return base.join(broadcast_if_small(cells, cells.count()), on=cond, how="left_semi")
 
 
 def join_missing_indicators(

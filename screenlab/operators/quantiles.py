@@ -45,8 +45,6 @@ from screenlab.session import broadcast_if_small, materialize
 WINDOW_ROWS = 1_000_000
 #: Bins per refinement round.
 BINS = 4096
-#: Refinement rounds before the remaining windows are sorted as they are.
-MAX_ROUNDS = 12
 
 _V = "_v"
 _G = "_g"
@@ -77,7 +75,6 @@ def select_ranks(
     *,
     window_rows: int = WINDOW_ROWS,
     bins: int = BINS,
-    max_rounds: int = MAX_ROUNDS,
     target_rows: int | None = None,
     largest_group: int | None = None,
 ) -> DataFrame:
@@ -111,7 +108,7 @@ def select_ranks(
         target_rows = state.count()
 
     refined = False
-    for round_no in range(max_rounds):
+    while True:  # each round cuts at least one bin off every open window
         is_open = (F.col("_cnt") > window_rows) & (F.col("_lo") < F.col("_hi"))
         open_t = state.filter(is_open)
         windows = open_t.select(*keys, "_lo", "_hi").distinct()
@@ -295,13 +292,5 @@ def approx_quantiles(
         F.percentile_approx(_V, F.array(*[F.lit(f) for f in fr]), accuracy).alias("_a"),
         F.count(F.lit(1)).alias("n"),
     )
-    return agg.select(
-        *keys,
-        "n",
-        F.posexplode("_a").alias("_p", "value"),
-    ).select(
-        *keys,
-        "n",
-        F.element_at(F.array(*[F.lit(f) for f in fr]), F.col("_p") + 1).alias("quantile"),
-        "value",
-    )
+    asked = F.posexplode(F.array(*[F.lit(f) for f in fr])).alias("_p", "quantile")
+    return agg.select(*keys, "n", "_a", asked).select(*keys, "n", "quantile", F.get("_a", F.col("_p")).alias("value"))

@@ -20,7 +20,7 @@ from screenlab.functions.columns import clean_double, col, present_columns
 from screenlab.functions.stats import f_test_p_value
 from screenlab.operators import quantiles as Q
 from screenlab.operators.distributions import box_stats
-from screenlab.session import materialize
+from screenlab.session import broadcast_if_small, materialize
 
 
 def feature_long_form(
@@ -134,10 +134,10 @@ def screen_features(
     if not features:
         return spark.createDataFrame([], schema)
     long = feature_long_form(df, stratum, features, target)
-    # The kept cells are a small aggregate; adaptive execution broadcasts them
-    # at run time once their size is measured.
+    # Few strata hold most rows, so rows are not shuffled on them: the kept cells are
+    # measured and go to the rows.
     cells = materialize(supported_cells(long, min_total, min_per_cat))
-    keys = cells.select("feature", "stratum", "category")
+    keys = broadcast_if_small(cells.select("feature", "stratum", "category"), cells.count())
     kept = long.join(keys, on=["feature", "stratum", "category"], how="left_semi")
     medians = Q.median_column(kept, "y", ["feature", "stratum", "category"], **quantile_kwargs)
     res = _anova_from_cells(cells, medians)

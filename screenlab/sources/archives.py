@@ -95,7 +95,9 @@ def read_zipped_csv(
 ) -> DataFrame:
     """Read the first CSV member of each archive into the declared schema.
 
-    The member's first line is its header.  An archive without a CSV member
+    The member's first line is its header, by which columns are matched.  A header without a
+    declared column, or a record whose number of fields differs from the header's, fails the
+    job with an error naming the archive.  An archive without a CSV member
     fails the job with an error naming the archive.
     """
     schema = as_schema(schema)
@@ -113,12 +115,18 @@ def read_zipped_csv(
                         raise ValueError(f"archive {shown} holds no CSV member")
                     with zf.open(member) as raw:
                         reader = csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline=""))
-                        next(reader, None)
+                        header = next(reader, names)
+                        absent = [n for n in names if n not in header]
+                        if absent:
+                            raise ValueError(f"{member} in {shown} has no column {', '.join(absent)}")
+                        places = [header.index(n) for n in names]
                         chunk: list[list[str]] = []
                         for rec in reader:
                             if not rec:
                                 continue
-                            chunk.append((rec + [""] * len(names))[: len(names)])
+                            if len(rec) != len(header):
+                                raise ValueError(f"{member} in {shown}, line {reader.line_num}: {len(rec)} fields, not {len(header)}")
+                            chunk.append([rec[i] for i in places])
                             if len(chunk) >= BATCH_ROWS:
                                 yield pd.DataFrame(chunk, columns=names, dtype=object)
                                 chunk = []

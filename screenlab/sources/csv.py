@@ -81,14 +81,24 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header line into the declared schema.
 
+    Columns are matched by the names in the header, in any order.  All files must have the
+    header of the first; another header, or a record with too many or too few fields,
+    fails the job.
+
     Fields holding commas or quotes are double-quoted with inner quotes
     doubled.  Texts in ``null_tokens`` (matched on the whole field) read as
     null; any other text is kept exactly, white space and case included.
     ``multiline`` allows quoted line breaks at the cost of one task per file.
     """
     schema = as_schema(schema)
+    header = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(paths).columns
+    absent = [f.name for f in schema.fields if f.name not in header]
+    if header and absent:
+        raise ValueError(f"no column {', '.join(absent)} in the header {header}")
+    written = T.StructType([T.StructField(name, T.StringType()) for name in header]) if header else text_schema(schema)
     text = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
@@ -97,7 +107,7 @@ def read_csv(
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .schema(text_schema(schema))
+        .schema(written)
         .csv(paths)
     )
     return type_text_columns(text, schema, null_tokens)
