@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from screenlab.llm.contamination import leaked_items
 from screenlab.llm.near_duplicates import duplicate_groups
 from screenlab.llm.pieces import encode_texts
-from screenlab.llm.quality import quality_rules
+from screenlab.llm.quality import keep_good_texts
 from screenlab.llm.repeated_lines import remove_copied_runs
 from screenlab.session import checkpoint_dir
 from screenlab.sources.tables import load_table
@@ -26,7 +26,7 @@ MODEL = "piece_bpe_32k.model"
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep texts that pass the quality rules of their language."""
-    return quality_rules(docs, name="_quality").filter("_quality.kept").drop("_quality")
+    return keep_good_texts(docs)
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

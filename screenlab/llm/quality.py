@@ -155,6 +155,14 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", name:
     return rows.select(*columns, F.struct(*MEASURES).alias(name))
 
 
+def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows whose text passes the quality rules, with their columns as they are."""
+    # Spark would copy a plain filter on the verdict, with all it is computed from, below every
+    # step of that computation, and plan for minutes.  It does not move one past row numbers.
+    judged = quality_rules(docs, text, lang, "_quality").withColumn("_row", F.monotonically_increasing_id())
+    return judged.filter("_quality.kept and _row >= 0").drop("_quality", "_row")
+
+
 def quality_report(docs: DataFrame) -> DataFrame:
     """Per document its measures and verdict as columns."""
     return quality_rules(docs.select("doc_id", "text", "lang")).select("doc_id", "quality.*")
