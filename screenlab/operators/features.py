@@ -32,7 +32,7 @@ def ordered_positions(df: DataFrame, part: Sequence[str], order: Sequence[str],
     """Add the 0-based position of each row inside its ``part`` group by ``order``.
 
     Rows are range-partitioned on ``part + order``; each task numbers its own
-    rows, the numbered table is kept (cached), and a small table of per-task
+    rows, the numbered table is checkpointed, and a small table of per-task
     counts over that same table turns local numbers into global positions.
     Rows must be distinct on ``part + order``.
     """
