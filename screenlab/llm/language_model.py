@@ -13,14 +13,17 @@ A text's tokens are its words, A-Z lower-cased, and one end.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlab.llm.blocks import count_blocks, cut, in_blocks, ordered, packed, unpacked
+from screenlab.llm.blocks import BLOCK_BYTES, count_blocks, ordered
 from screenlab.llm.words import mix, word_runs
 from screenlab.session import materialize
 
@@ -32,8 +35,9 @@ END, START = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 BUCKETS, STEPS = 34, 32
 ROUNDS = 60
 
-ASKED = "block int, part int, " + ", ".join(f"{k} binary, {k}_fit binary, {k}_tune binary" for k in ("words", "pairs"))
-TOLD = "block int, part int, " + ", ".join(f"{k}_fit binary, {k}_tune binary" for k in ("words", "pairs")) + ", sizes array<bigint>"
+BLOCKS = "block long, tuning boolean, texts binary"
+ASKED = "block long, tuning boolean, part long, words binary, words_n binary, pairs binary, pairs_n binary"
+TOLD = "block long, tuning boolean, part long, words binary, words_fit binary, pairs binary, pairs_fit binary, sizes array<bigint>"
 TUNED = "code int, n long, word double, pair double"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -42,6 +46,23 @@ def fold(doc_id: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % FOLDS
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed tables of some documents each; those of the tuning fold have blocks of their own."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        tunes = np.array([fold(i) == TUNING for i in batch.column(0).to_pylist()], dtype=bool)
+        for tuning in (False, True):
+            rows = batch.filter(pa.array(tunes == tuning))
+            ends = np.cumsum(pc.fill_null(pc.binary_length(rows.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            starts = np.unique(ends // BLOCK_BYTES, return_index=True)[1]
+            for a, b in zip(starts, np.append(starts[1:], len(ends))):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(rows.slice(a, b - a))
+                yield pa.record_batch([pa.array([block]), pa.array([tuning]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "tuning", "texts"])
+                block += 1
+
+
 @dataclass
 class Tokens:
     """Tokens of a block: their hashes, those of the pairs they end, and where documents begin."""
@@ -52,8 +73,8 @@ class Tokens:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> Tokens:
-        ids, texts = ordered(table)
+    def of(cls, block: bytes) -> Tokens:
+        ids, texts = ordered(pa.ipc.open_stream(block).read_all())
         words, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for run in word_runs(texts):
             words.append(np.insert(run.hashes, run.bounds[1:], END))
@@ -64,62 +85,73 @@ class Tokens:
         return cls(ids, words, mix(before * np.uint64(3) + words), bounds)
 
 
-def _asker(parts: int):
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        """A block's distinct words and pairs with their counts in the two training folds."""
-        tokens = Tokens.of(table)
-        folds = np.repeat([fold(i) for i in tokens.ids.tolist()], np.diff(tokens.bounds))
-        block = pa.array(np.full(parts, key[0].as_py(), np.int32))
-        columns, names = [block, pa.array(np.arange(parts, dtype=np.int32))], ["block", "part"]
-        for name in ("words", "pairs"):
-            keys, which = np.unique(getattr(tokens, name), return_inverse=True)
-            bounds = cut(keys, parts)
-            columns.append(packed(keys, bounds))
-            for use in ((folds != HELD_OUT) & (folds != TUNING), folds == TUNING):
-                columns.append(packed(np.bincount(which[use], minlength=len(keys)).astype(np.uint32), bounds))
-            names += [name, f"{name}_fit", f"{name}_tune"]
-        return pa.table(columns, names=names)
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed whole numbers, all first bytes before all second ones, so that small values cost little."""
+    planes = np.ascontiguousarray(values, dtype=np.uint64).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    return ask
 
+def _restored(column: pa.ChunkedArray) -> list[np.ndarray]:
+    planes = [np.frombuffer(pa.decompress(x[8:], 8 * int.from_bytes(x[:8], "little"), "zstd"), np.uint8) for x in column.to_pylist()]
+    return [np.ascontiguousarray(x.reshape(8, -1).T).view(np.uint64).ravel() for x in planes]
 
-def _squeezed(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + pa.compress(values.astype(np.int64).tobytes(), "zstd", asbytes=True)
 
+def _asker(parts: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct words and pairs with their training counts, for every part that has any of them.
+
+        Sorted keys travel as differences.
+        """
+        for batch in batches:
+            for block, tuning, texts in zip(*(column.to_pylist() for column in batch.columns)):
+                tokens = Tokens.of(texts)
+                trains = np.repeat([fold(i) != HELD_OUT for i in tokens.ids.tolist()], np.diff(tokens.bounds))
+                found = []
+                for hashes in (tokens.words, tokens.pairs):
+                    keys, which = np.unique(hashes, return_inverse=True)
+                    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                    found.append((keys, np.bincount(which[trains], minlength=len(keys)), part))
+                present = np.union1d(found[0][2], found[1][2])
+                columns = [pa.array([block] * len(present)), pa.array([tuning] * len(present)), pa.array(present.astype(np.int64))]
+                for keys, counts, part in found:
+                    cuts = np.searchsorted(part, present[1:])
+                    columns.append(pa.array([_squeezed(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)], pa.binary()))
+                    columns.append(pa.array([_squeezed(x) for x in np.split(counts, cuts)], pa.binary()))
+                yield pa.record_batch(columns, names=["block", "tuning", "part", "words", "words_n", "pairs", "pairs_n"])
 
-def _restored(column: pa.ChunkedArray) -> np.ndarray:
-    parts = [np.frombuffer(pa.decompress(x[8:], 8 * int.from_bytes(x[:8], "little"), "zstd"), np.int64) for x in column.to_pylist()]
-    return np.concatenate([np.empty(0, np.int64), *parts])
+    return ask
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """For each block the corpus-wide counts of its words and pairs, in the order of their hashes.
 
-    `sizes` has the part's tokens and distinct words in the fitting fold, then in both.
+    Tuning blocks also get the counts without the tuning fold.  `sizes` has the part's
+    tokens and distinct words without that fold, then with it.
     """
-    columns, names, sizes = [table.column("block"), table.column("part")], ["block", "part"], []
+    tuning = table.column("tuning").to_pylist()
+    told = {name: table.column(name) for name in ("block", "tuning", "part")}
     for name in ("words", "pairs"):
-        asked = unpacked(table.column(name), np.uint64)
+        asked = [np.cumsum(x, dtype=np.uint64) for x in _restored(table.column(name))]
+        lengths = [len(x) for x in asked]
         keys, which = np.unique(np.concatenate(asked), return_inverse=True)
-        ends = np.cumsum([len(x) for x in asked])[:-1]
-        both = []
-        for use in ("fit", "tune"):
-            counts = np.concatenate(unpacked(table.column(f"{name}_{use}"), np.uint32))
-            both.append(np.bincount(which, weights=counts, minlength=len(keys)).astype(np.int64))
-            columns.append(pa.array([_squeezed(x) for x in np.split(both[-1][which], ends)], pa.binary()))
-            names.append(f"{name}_{use}")
+        counts = np.concatenate(_restored(table.column(f"{name}_n")))
+        fits = np.repeat(~np.array(tuning, dtype=bool), lengths)
+        every, fit = (np.bincount(which, weights=x, minlength=len(keys)).astype(np.int64) for x in (counts, counts * fits))
+        uses = np.split(which, np.cumsum(lengths)[:-1])
+        told[name] = pa.array([_squeezed(every[x]) for x in uses], pa.binary())
+        told[f"{name}_fit"] = pa.array([_squeezed(fit[x]) if tunes else None for x, tunes in zip(uses, tuning)], pa.binary())
         if name == "words":
-            sizes = [int(f(x)) for x in (both[0], both[0] + both[1]) for f in (np.sum, np.count_nonzero)]
-    return pa.table([*columns, pa.array([sizes] * len(table), pa.list_(pa.int64()))], names=[*names, "sizes"])
+            sizes = [int(f(x)) for x in (fit, every) for f in (np.sum, np.count_nonzero)]
+    return pa.table(told | {"sizes": pa.array([sizes] * len(table), pa.list_(pa.int64()))})
 
 
-def _estimates(tokens: Tokens, told: pa.Table, uses: tuple[str, ...], total: int, distinct: int) -> tuple[np.ndarray, ...]:
+def _estimates(tokens: Tokens, told: pa.Table, use: str, total: int) -> tuple[np.ndarray, ...]:
     """Per token: its count, the bucket of its context, and the shares of its pair and of its word."""
     told = told.sort_by("part")
     counts = {}
     for name in ("words", "pairs"):
         _, which = np.unique(getattr(tokens, name), return_inverse=True)
-        counts[name] = sum(_restored(told.column(f"{name}_{use}")) for use in uses)[which]
+        counts[name] = np.concatenate(_restored(told.column(name + use))).astype(np.int64)[which]
     words, pairs = counts["words"], counts["pairs"]
     before = np.append(0, words[:-1])[: len(words)]
     before[tokens.bounds[:-1]] = words[tokens.bounds[1:] - 1]  # every text has one start and one end
@@ -133,10 +165,10 @@ def _step(shares: np.ndarray) -> np.ndarray:
         return np.where(shares > 0, np.clip(STEPS - 1 + np.log2(shares), 1, STEPS - 1), 0).astype(np.int64)
 
 
-def _tuner(total: int, distinct: int):
+def _tuner(total: int):
     def tune(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         """Counts of a tuning block's tokens by context bucket and by both shares."""
-        _, bucket, pair, word = _estimates(Tokens.of(left), right, ("fit",), total, distinct)
+        _, bucket, pair, word = _estimates(Tokens.of(left.column("texts")[0].as_py()), right, "_fit", total)
         codes, which, n = np.unique((bucket * STEPS + _step(pair)) * STEPS + _step(word), return_inverse=True, return_counts=True)
         sums = [np.bincount(which, weights=x, minlength=len(codes)) for x in (word, pair)]
         return pa.table([pa.array(codes.astype(np.int32)), pa.array(n), *map(pa.array, sums)], names=["code", "n", "word", "pair"])
@@ -166,8 +198,8 @@ def mixture_weights(rows: list[tuple[int, int, float, float]], unseen: float) ->
 
 def _scorer(total: int, distinct: int, weights: np.ndarray):
     def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        tokens = Tokens.of(left)
-        count, bucket, pair, word = _estimates(tokens, right, ("fit", "tune"), total, distinct)
+        tokens = Tokens.of(left.column("texts")[0].as_py())
+        count, bucket, pair, word = _estimates(tokens, right, "", total)
         mixed = weights[bucket]
         chance = mixed[:, 0] * pair + mixed[:, 1] * word + mixed[:, 2] / (distinct + 1)
         sums = lambda x: np.add.reduceat(x, tokens.bounds[:-1]) if len(x) else x
@@ -196,17 +228,16 @@ def language_scores(docs: DataFrame, text: str = "text") -> DataFrame:
     are left out.
     """
     parts = count_blocks(docs, text)
-    tuning = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == TUNING
-    # Tuning documents have blocks of their own, numbered below zero, to be read alone.
-    texts = in_blocks(docs, parts, text).withColumn("block", F.when(tuning, -1 - F.col("block") % (1 + parts // FOLDS)).otherwise(F.col("block")))
-    told = texts.groupBy("block").applyInArrow(_asker(parts), ASKED).groupBy("part").applyInArrow(_answer, TOLD)
-    told = materialize(told)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
+    # Written once and compressed, blocks are not put together again for each pass.
+    texts = materialize(docs.mapInArrow(_blocks, BLOCKS))
+    told = materialize(texts.mapInArrow(_asker(parts), ASKED).groupBy("part").applyInArrow(_answer, TOLD))
     sizes = told.select("part", "sizes").distinct().agg(*[F.sum(F.get("sizes", F.lit(i))) for i in range(4)]).first()
     fit_total, fit_distinct, total, distinct = (int(x or 0) for x in sizes)
 
-    tuned = texts.filter("block < 0").groupBy("block").cogroup(told.filter("block < 0").groupBy("block"))
-    tuned = tuned.applyInArrow(_tuner(fit_total, fit_distinct), TUNED).groupBy("code").agg(F.sum("n"), F.sum("word"), F.sum("pair"))
+    tuned = texts.filter("tuning").groupBy("block").cogroup(told.filter("tuning").select("block", "part", "words_fit", "pairs_fit").groupBy("block"))
+    tuned = tuned.applyInArrow(_tuner(fit_total), TUNED).groupBy("code").agg(F.sum("n"), F.sum("word"), F.sum("pair"))
     weights = mixture_weights([tuple(r) for r in tuned.collect()], 1 / (fit_distinct + 1))  # at most BUCKETS * STEPS^2 rows
 
-    scores = texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_scorer(total, distinct, weights), SCORES)
+    scores = texts.groupBy("block").cogroup(told.select("block", "part", "words", "pairs").groupBy("block")).applyInArrow(_scorer(total, distinct, weights), SCORES)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
