@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from screenlab.sources.archives import _binary_files, _open_archive, _strip_scheme
@@ -128,7 +129,7 @@ def _numbers(text: str) -> float:
 
 
 def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pattern: str | None = "*.xlsx") -> T.StructType:
-    """Settle the output schema: header names and, per column, double when all
+    """Settle the output schema: header names and, per name, double when all
     of its cells are numbers across every workbook, otherwise text."""
     given = paths
     schema = T.StructType(
@@ -167,14 +168,9 @@ def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pat
                     )
 
     info = _binary_files(spark, paths, pattern).mapInPandas(kinds, schema)
-    rows = info.groupBy("position").agg({"name": "first", "numeric": "min"}).collect()
-    rows = sorted(rows, key=lambda r: r["position"])
-    return T.StructType(
-        [
-            T.StructField(r["first(name)"], T.DoubleType() if r["min(numeric)"] else T.StringType(), True)
-            for r in rows
-        ]
-    )
+    rows = info.groupBy("name").agg(F.min("position").alias("position"), F.min("numeric").alias("numeric")).collect()
+    rows = sorted(rows, key=lambda r: (r["position"], r["name"]))
+    return T.StructType([T.StructField(r["name"], T.DoubleType() if r["numeric"] else T.StringType(), True) for r in rows])
 
 
 def read_workbooks(
@@ -186,8 +182,10 @@ def read_workbooks(
 ) -> DataFrame:
     """Read the first (or the named) sheet of every workbook into one table.
 
-    Without ``schema`` a first job settles the header and column types.  An
-    unknown sheet name fails the job.
+    Columns are matched by their header names, so workbooks may order them
+    differently; a column that a workbook lacks is null in its rows, and a header
+    name that a sheet repeats fails the job.  Without ``schema`` a first job settles
+    the header and column types.  An unknown sheet name fails the job.
     """
     if schema is None:
         schema = workbook_schema(spark, paths, sheet, pattern)
@@ -202,13 +200,18 @@ def read_workbooks(
                 with _open_archive(shown, content) as zf:
                     part = _select_sheet(zf, shown, sheet)
                     it = iter_sheet_rows(zf, part, _shared_strings(zf))
-                    next(it, None)
+                    head = next(it, {})
+                    header = _header(head, max([len(names), *(i + 1 for i in head)]))
+                    if len(set(header)) < len(header):
+                        raise ValueError(f"workbook {shown} repeats a column name: {header}")
+                    place = {name: i for i, name in enumerate(header)}
+                    wanted = [(place.get(name, -1), dbl) for name, dbl in zip(names, is_double)]
                     chunk = []
                     for cells in it:
                         if not cells:
                             continue
                         rec = []
-                        for i, dbl in enumerate(is_double):
+                        for i, dbl in wanted:
                             cell = cells.get(i)
                             if cell is None:
                                 rec.append(None)

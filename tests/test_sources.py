@@ -157,6 +157,31 @@ def test_workbook_sheets(spark):
         read_workbooks(spark, folder, "Missing").collect()
 
 
+def _one_sheet_workbook(path: str, rows: list[list[str]]) -> None:
+    """A workbook of text cells, made up for the test."""
+    cells = lambda row: "".join(f'<c t="inlineStr"><is><t>{x}</t></is></c>' for x in row)
+    main, rel = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        zf.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        zf.writestr("xl/worksheets/sheet1.xml", _sheet("".join(f"<row>{cells(row)}</row>" for row in rows)))
+
+
+def test_workbook_columns_are_matched_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="xlsx-order-")
+    _one_sheet_workbook(os.path.join(folder, "a.xlsx"), [["code", "name"], ["c1", "n1"]])
+    _one_sheet_workbook(os.path.join(folder, "b.xlsx"), [["name", "code", "note"], ["n2", "c2", "x"]])
+    found = read_workbooks(spark, folder).select("code", "name", "note").collect()
+    assert sorted(map(tuple, found)) == [("c1", "n1", None), ("c2", "n2", "x")]
+    _one_sheet_workbook(os.path.join(folder, "c.xlsx"), [["name", "name"], ["n3", "n3"]])
+    with pytest.raises(Exception, match="repeats a column name"):
+        read_workbooks(spark, folder).collect()
+
+
 def test_workbook_cell_kinds(spark):
     """Made up for the test: boolean, formula-string and numeric cells in one text column."""
     folder = tempfile.mkdtemp(prefix="xlsx-kinds-")
