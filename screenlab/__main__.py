@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.folder and args.output):
         parser.error("job, folder and output are required")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("screenlab").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"screenlab-{args.job}").getOrCreate()
     rows = run(spark, args.job, args.folder, args.output)
     print(f"{args.job}: {rows} rows written to {args.output}")

@@ -493,17 +493,18 @@ def select_columns(spark: SparkSession, folder: str, on_missing: str = "warn") -
 
 
 def clean_and_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned, target-checked and label-encoded annotated screen."""
+    """Cleaned, target-checked and label-encoded annotated screen; logs coverage, cleaning audit and encodings."""
     from screenlab.plans import pipelines
 
-    return pipelines.clean_and_encode(_wide(spark, folder), STRATUM, ANNOTATION_FEATURES, ENCODED_FEATURES, TARGET).data
+    result = pipelines.clean_and_encode(_wide(spark, folder), STRATUM, ANNOTATION_FEATURES, ENCODED_FEATURES, TARGET)
+    return result.log_reports("clean_and_encode")
 
 
 def merge_and_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Annotated and raw screens joined on cell line and compound, ordinal-encoded."""
+    """Annotated and raw screens joined on cell line and compound, ordinal-encoded; logs the row counts."""
     from screenlab.plans import pipelines
 
-    return pipelines.merge_and_encode(_wide(spark, folder), _raw(spark, folder)).data
+    return pipelines.merge_and_encode(_wide(spark, folder), _raw(spark, folder)).log_reports("merge_and_encode")
 
 
 def model_matrix(spark: SparkSession, folder: str) -> DataFrame:

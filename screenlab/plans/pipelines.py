@@ -10,6 +10,7 @@ or compared as a single DataFrame.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -20,6 +21,8 @@ from screenlab.functions.columns import col, present_columns, require_columns
 from screenlab.operators import distributions, features, filters, joins, profile, projections, screening
 from screenlab.operators.missingness import indicator_correlation
 
+log = logging.getLogger(__name__)
+
 
 def report_table(named: Mapping[str, DataFrame]) -> DataFrame:
     """One ``(report, record)`` table: each named table's rows as JSON text."""
@@ -37,6 +40,16 @@ class PipelineResult:
     data: DataFrame
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
+    def log_reports(self, job: str) -> DataFrame:
+        """Compute the side reports, log each of their rows and return the main table.
+
+        For reports bounded by the number of rules or columns, as all audits are.
+        """
+        for name, report in self.reports.items():
+            for row in report.collect():
+                log.info("%s, %s: %s", job, name, row.asDict())
+        return self.data
+
 
 # ------------------------------------------------------------ clean & encode
 
@@ -116,15 +129,17 @@ def merge_and_encode(
     vocab = features.ordinal_vocabularies(matched.select(col(stratum).alias(ls), col(drug)), [ls, drug])
     coded = features.apply_ordinal(out, vocab)
     data = coded.select(col(ls), col(drug), col(lt), F.col(ls + "_code").alias(stratum + "_code"), F.col(drug + "_code"))
-    counts = {
-        "left": left,
-        "right": right,
-        "left_non_null": lclean,
-        "right_non_null": rclean,
-        "joined": merged,
-    }
-    row_counts = report_table({k: v.agg(F.count(F.lit(1)).alias("rows")) for k, v in counts.items()})
-    return PipelineResult(data, {"row_counts": row_counts})
+    counts = {"left": left, "right": right, "left_non_null": lclean, "right_non_null": rclean}
+    counts = {k: v.agg(F.count(F.lit(1)).alias("rows")) for k, v in counts.items()} | {"joined": _joined_rows(lclean, rclean, keys)}
+    return PipelineResult(data, {"row_counts": report_table(counts)})
+
+
+def _joined_rows(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Size of the null-safe join on ``keys``, from the rows per key instead of the joined rows."""
+    names = [f"_k{i}" for i in range(len(keys))]
+    l, r = (df.groupBy(*[col(k).alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("_n")).alias(side) for df, side in ((left, "l"), (right, "r")))
+    both = l.join(r, [F.col(f"l.{n}").eqNullSafe(F.col(f"r.{n}")) for n in names])
+    return both.agg(F.coalesce(F.sum(F.col("l._n") * F.col("r._n")), F.lit(0)).alias("rows"))
 
 
 # -------------------------------------------------------------- model matrix
