@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from screenlab.sources.csv import NULL_TOKENS, as_schema, text_schema, type_text_columns
+from screenlab.sources.csv import NULL_TOKENS, as_schema, infer_schema, text_schema, type_text_columns
 
 BATCH_ROWS = 10_000
 
@@ -85,24 +85,47 @@ def first_csv_member(zf: zipfile.ZipFile) -> str | None:
     return None
 
 
+def _first_header(spark: SparkSession, paths: str | list[str], pattern: str | None, encoding: str) -> list[str]:
+    """The header of the first archive that has a CSV member."""
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                with _open_archive(path, content) as zf:
+                    member = first_csv_member(zf)
+                    if member is not None:
+                        with zf.open(member) as raw:
+                            header = next(csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline="")), [])
+                        yield pd.DataFrame({"path": [path], "header": [header]})
+
+    found = _binary_files(spark, paths, pattern).mapInPandas(headers, "path string, header array<string>")
+    first = found.orderBy("path").first()
+    if first is None or not first.header:
+        raise ValueError(f"no CSV header in the archives of {paths}, and no schema given")
+    return first.header
+
+
 def read_zipped_csv(
     spark: SparkSession,
     paths: str | list[str],
-    schema: T.StructType | str,
+    schema: T.StructType | str | None = None,
     null_tokens=NULL_TOKENS,
     pattern: str | None = "*.zip",
     encoding: str = "utf-8",
 ) -> DataFrame:
-    """Read the first CSV member of each archive into the declared schema.
+    """Read the first CSV member of each archive into the declared schema, or into inferred types without one.
 
     The member's first line is its header, by which columns are matched.  A header without a
     declared column, or a record whose number of fields differs from the header's, fails the
     job with an error naming the archive.  An archive without a CSV member
     fails the job with an error naming the archive.
     """
-    schema = as_schema(schema)
-    text = text_schema(schema)
-    names = [f.name for f in schema.fields]
+    if schema is None:
+        text = T.StructType([T.StructField(name, T.StringType()) for name in _first_header(spark, paths, pattern, encoding)])
+    else:
+        schema = as_schema(schema)
+        text = text_schema(schema)
+    names = text.names
     given = paths
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,4 +157,4 @@ def read_zipped_csv(
                             yield pd.DataFrame(chunk, columns=names, dtype=object)
 
     texts = _binary_files(spark, paths, pattern).mapInPandas(rows, text)
-    return type_text_columns(texts, schema, null_tokens)
+    return type_text_columns(texts, schema or infer_schema(texts, null_tokens), null_tokens)

@@ -39,6 +39,10 @@ NULL_TOKENS = (
 )
 
 
+#: Texts that count as numbers when types are inferred.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def as_schema(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, str):
         return T._parse_datatype_string(schema)
@@ -72,14 +76,38 @@ def type_text_columns(df: DataFrame, schema: T.StructType, null_tokens=NULL_TOKE
     return df.select(*exprs)
 
 
+def infer_schema(text: DataFrame, null_tokens=NULL_TOKENS) -> T.StructType:
+    """Settle the types of text columns over all rows, in one aggregate.
+
+    A column is bigint if every present field is a whole number in its range, double if every
+    one is a number, and otherwise text.  A column without any present field is double.
+    """
+    checks = []
+    for i, name in enumerate(text.columns):
+        present = ~col(name).isin(list(null_tokens))
+        whole = col(name).rlike(r"^[+-]?\d+$") & col(name).try_cast("bigint").isNotNull()
+        checks += [
+            F.count(F.when(present, 1)).alias(f"n{i}"),
+            F.count(F.when(present & whole, 1)).alias(f"whole{i}"),
+            F.count(F.when(present & col(name).rlike(NUMBER), 1)).alias(f"number{i}"),
+        ]
+    found = text.agg(*checks).first() if checks else {}
+    fields = []
+    for i, name in enumerate(text.columns):
+        n = found[f"n{i}"]
+        kind = T.LongType() if n and found[f"whole{i}"] == n else T.DoubleType() if found[f"number{i}"] == n else T.StringType()
+        fields.append(T.StructField(name, kind))
+    return T.StructType(fields)
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
-    schema: T.StructType | str,
+    schema: T.StructType | str | None = None,
     null_tokens=NULL_TOKENS,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header line into the declared schema.
+    """Read CSV files with a header line into the declared schema, or into inferred types without one.
 
     Columns are matched by the names in the header, in any order.  All files must have the
     header of the first; another header, or a record with too many or too few fields,
@@ -90,9 +118,11 @@ def read_csv(
     null; any other text is kept exactly, white space and case included.
     ``multiline`` allows quoted line breaks at the cost of one task per file.
     """
-    schema = as_schema(schema)
+    schema = None if schema is None else as_schema(schema)
     header = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(paths).columns
-    absent = [f.name for f in schema.fields if f.name not in header]
+    if schema is None and not header:
+        raise ValueError(f"no header in {paths}, and no schema given")
+    absent = [f.name for f in schema.fields if f.name not in header] if schema else []
     if header and absent:
         raise ValueError(f"no column {', '.join(absent)} in the header {header}")
     written = T.StructType([T.StructField(name, T.StringType()) for name in header]) if header else text_schema(schema)
@@ -110,4 +140,4 @@ def read_csv(
         .schema(written)
         .csv(paths)
     )
-    return type_text_columns(text, schema, null_tokens)
+    return type_text_columns(text, schema or infer_schema(text, null_tokens), null_tokens)

@@ -207,3 +207,16 @@ def test_workbook_cell_kinds(spark):
     df = read_workbooks(spark, folder, 0)
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("mixed", "string"), ("num", "double")]
     assert sorted(df.collect(), key=str) == sorted([("TRUE", 2.5), ("from formula", -1.0), ("42", None)], key=str)
+
+
+def test_types_are_inferred_without_a_schema(spark):
+    """Made-up fields: whole numbers, numbers, text that only looks like a number, and null tokens."""
+    folder = tempfile.mkdtemp(prefix="infer-")
+    text = "n,x,code,none,big\n1,1.5,3D,NA,1\nNA,2,4,,99999999999999999999\n-7,1e-3,5,null,2\n"
+    with open(os.path.join(folder, "a.csv"), "w") as file:
+        file.write(text)
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as zf:
+        zf.writestr("a.csv", text)
+    for found in (read_csv(spark, os.path.join(folder, "a.csv")), read_zipped_csv(spark, folder)):
+        assert [f.dataType.simpleString() for f in found.schema] == ["bigint", "double", "string", "double", "double"]
+        assert {tuple(r)[:4] for r in found.collect()} == {(1, 1.5, "3D", None), (None, 2.0, "4", None), (-7, 0.001, "5", None)}
