@@ -12,20 +12,21 @@ give the ids of the SentencePiece library.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Score of a character that no piece covers, below the least score.
 UNKNOWN_PENALTY = 10.0
-#: Characters of text whose distinct words are encoded together.
-BATCH = 4 << 20
+#: Bytes of text whose distinct words are encoded together.
+BATCH = 16 << 20
 
 
 @dataclass
@@ -154,32 +155,35 @@ class PieceModel:
         return pa.array([text[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
-def _words(text: str) -> list[str]:
-    """The marked words of a text; empty ones have no tokens."""
-    if text.startswith(" ") or "  " in text or SPACE in text:
-        return _WORD.findall(SPACE + text.replace(" ", SPACE))
-    return f"{SPACE}{text}".replace(" ", f" {SPACE}").replace("\n", " \n ").split(" ") if text else []
+_WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+def _marked_words(texts: pa.Array) -> pa.Array:
+    """The marked words of each text; empty ones have no tokens."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", f" {SPACE}"), "\n", " \n ")
+    none, mark = (pa.scalar(x, pa.large_string()) for x in ("", SPACE))
+    marked = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(mark, marked, none))
+    # Several spaces mark one word, which takes a closer look.
+    several = pc.match_substring_regex(texts, f"^ |  |{SPACE}")
+    if pc.any(several).as_py():
+        found = [" ".join(_WORD.findall(SPACE + x.replace(" ", SPACE))) for x in texts.filter(several).to_pylist()]
+        marked = pc.replace_with_mask(marked, several, pa.array(found, pa.large_string()))
+    return pc.split_pattern(marked, " ")
 
 
-def _encoded(model: PieceModel, texts: list[str]) -> pa.ListArray:
+def _encoded(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     """Ids of a run of texts."""
-    seen: defaultdict[str, int] = defaultdict()
-    seen.default_factory = seen.__len__  # numbers words as they come
-    uses, counts = [], []
-    for text in texts:
-        words = _words(text)
-        uses.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
-        counts.append(len(words))
-    words = sorted(seen)
-    ids = model.encode_words(words)
+    words = _marked_words(texts)
+    counts = pc.list_value_length(words).to_numpy()
+    words = words.flatten().dictionary_encode()
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    ids = model.encode_words(words.dictionary.take(order).to_pylist())
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
-    place = np.empty(len(words), np.int64)
-    place[[seen[w] for w in words]] = np.arange(len(words))
-    use = place[np.concatenate(uses)]
+    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    use = place[words.indices.to_numpy()]
     size, start = sizes[use], (np.cumsum(sizes) - sizes)[use]
     total = np.concatenate([[0], np.cumsum(size)])
     values = flat[np.arange(total[-1]) + np.repeat(start - total[:-1], size)]
@@ -187,16 +191,12 @@ def _encoded(model: PieceModel, texts: list[str]) -> pa.ListArray:
     return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(values)).cast(pa.list_(pa.int32()))
 
 
-def _runs(texts: list[str | None]) -> Iterator[list[str]]:
-    run, held = [], 0
-    for text in texts:
-        if run and held + len(text or "") > BATCH:
-            yield run
-            run, held = [], 0
-        run.append(text or "")
-        held += len(text or "")
-    if run:
-        yield run
+def _runs(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about `BATCH` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.unique(ends // BATCH, return_index=True)[1]
+    for a, b in zip(starts, np.append(starts[1:], len(ends))):
+        yield texts.slice(a, b - a)
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text", name: str = "tokens") -> DataFrame:
@@ -209,7 +209,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", name: str
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        runs = [_encoded(model, run) for run in _runs(texts.to_pylist())]
+        runs = [_encoded(model, run) for run in _runs(texts)]
         return pa.concat_arrays(runs) if runs else pa.array([], pa.list_(pa.int32()))
 
     return docs.withColumn(name, encode(F.col(text)))
