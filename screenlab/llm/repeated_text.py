@@ -128,9 +128,10 @@ def _send(parts: int):
         bounds = cut(leaders[order], parts)
         edges = np.concatenate([[0], np.cumsum(sizes)])[bounds]
         columns = [packed(x[order], bounds) for x in (docs, starts.astype(np.int32))]
+        texts = pa.array([pa.compress(data[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(edges, edges[1:])], pa.binary())
         block = pa.array(np.full(parts, key[0].as_py(), np.int32))
         return pa.table(
-            [block, pa.array(np.arange(parts, dtype=np.int32)), *columns, packed(sizes.astype(np.int32), bounds), packed(data, edges)],
+            [block, pa.array(np.arange(parts, dtype=np.int32)), *columns, packed(sizes.astype(np.int32), bounds), texts],
             names=["block", "part", "docs", "starts", "sizes", "data"],
         )
 
@@ -154,9 +155,10 @@ def _compare(table: pa.Table) -> pa.Table:
     """Sort a bucket's strings and mark those that an earlier document has as well."""
     blocks = table.column("block").to_numpy()
     docs, starts, sizes = (unpacked(table.column(c), t) for c, t in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32)))
+    data = [pa.decompress(x, int(n.sum()), "zstd") for x, n in zip(table.column("data").to_pylist(), sizes)]
+    buffer = np.concatenate([np.frombuffer(x, np.uint8) for x in data])
     block = np.repeat(blocks, [len(x) for x in docs])
     docs, starts, sizes = np.concatenate(docs), np.concatenate(starts).astype(np.int64), np.concatenate(sizes).astype(np.int64)
-    buffer = np.concatenate(unpacked(table.column("data"), np.uint8))
     counts = sizes - LENGTH + 1
     which = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     inside = (np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
