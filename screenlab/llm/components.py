@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from screenlab.session import materialize
 
+#: Edges for which a task is worth the files it writes; only partitions with fewer are put together.
+EDGES_PER_TASK = 10_000
+
 
 def joined(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The same components with one edge for each node, to the smallest node of its component."""
@@ -43,11 +46,14 @@ def components(links: DataFrame) -> DataFrame:
     seen = None
     while (now := _fingerprint(edges)) != seen:
         seen = now
+        tasks = 1 + now[0] // EDGES_PER_TASK  # passes never add edges
+        edges = edges.coalesce(tasks)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        edges = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).coalesce(tasks)
         least = edges.groupBy("a").agg(F.min("b").alias("low"))
         moved = edges.join(least, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialize(moved.unionByName(least.select("a", F.col("low").alias("b"))).distinct())
+        moved = moved.unionByName(least.select("a", F.col("low").alias("b"))).coalesce(tasks)
+        edges = materialize(moved.distinct().coalesce(tasks))
     roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
