@@ -2,8 +2,8 @@
 
 Several rough rules each vote good, bad or nothing on a text.  How often they agree reveals how
 reliable each is: expectation-maximisation over the counts of vote patterns estimates
-every rule's behaviour on good and on bad texts, and with it the chance that a text
-with given votes is good.  These chances then train a linear scorer on hashed character
+every rule's behaviour on good texts and on each kind of bad ones, and with it the chance
+that a text with given votes is good.  These chances then train a linear scorer on hashed character
 triples, which also judges texts on which the rules say little.
 """
 
@@ -107,26 +107,30 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def good_chances(counts: dict[int, int]) -> np.ndarray:
     """For every vote pattern the chance that its text is good, by expectation-maximisation.
 
-    Rules are taken to err independently.  A bound on false alarms settles which class is
-    the good one and keeps texts that are bad in one way only out of it.
+    Texts are good or fail in one of several ways, one for each rule, which votes bad on
+    all of them.  So a text with a single fault is not taken for good because all other
+    rules find nothing wrong.  Within a class, rules are taken to err independently.
     """
     k = len(RULES)
     votes = np.stack([np.arange(3**k) // 3 ** (k - 1 - i) % 3 for i in range(k)], axis=1)
     n = np.array([counts.get(i, 0) for i in range(3**k)], dtype=float)
-    good = np.where((votes == BAD).any(axis=1), 0.1, 0.9)
+    possible = np.column_stack([votes == BAD, np.ones(3**k, dtype=bool)])  # the last class is the good one
+    shares = possible * np.append(np.ones(k), 0.1)
+    shares /= shares.sum(axis=1, keepdims=True)
     for _ in range(ROUNDS):
-        logs = np.zeros((3**k, 2))
-        for side, share in enumerate((1 - good, good)):
-            weight = n * share
-            logs[:, side] = np.log(weight.sum() + 1)
+        logs = np.where(possible, 0.0, -np.inf)
+        for side in range(k + 1):
+            weight = n * shares[:, side]
+            logs[:, side] += np.log(weight.sum() + 1)
             for i in range(k):
                 table = np.bincount(votes[:, i], weights=weight, minlength=3) + 1
                 table /= table.sum()
-                if side:
+                if side == k:
                     table[BAD] = min(table[BAD], MAX_FALSE_ALARMS)
                 logs[:, side] += np.log(table)[votes[:, i]]
-        good = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))
-    return good
+        shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+    return shares[:, -1]
 
 
 def _learner(chances: np.ndarray):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from screenlab.llm.weak_labels import quality_scores
 
 RANDOM = random.Random(4)
@@ -30,6 +32,21 @@ def test_scores_separate_classes_it_never_saw(documents):
     assert all(r.kept for r in rows if r.doc_id % 5)
 
 
+@pytest.mark.parametrize("fault", ["symbols", "table"])
+def test_texts_with_a_single_fault_are_rejected(documents, fault):
+    def faulty(n):  # made-up junk that only the rule on symbols can tell from prose
+        if fault == "symbols":
+            return " ".join(w + RANDOM.choice(["%%%", "&&&"]) for w in prose(n).split())
+        return "\n".join("| " + " | ".join(prose(5).split()) + " |" for _ in range(n // 5))
+
+    # Texts that repeat few words fail several rules at once.
+    repeated = lambda n: " ".join(x for w in prose(n // 10).split() for x in [w] * 10)
+    makers = [faulty, repeated, *[prose] * 12]
+    texts = [makers[i % 14](RANDOM.randrange(60, 200)) for i in range(700)]
+    rows = quality_scores(documents(texts)).collect()
+    assert all(r.kept == (r.doc_id % 14 > 1) for r in rows)
+
+
 def test_short_null_and_repeated_rows(documents):
     docs = documents([(1, None), (2, ""), (3, "short"), (3, "short"), (4, prose(80))]).selectExpr("*", "1 label", "2 score")
     rows = quality_scores(docs).collect()
