@@ -4,8 +4,9 @@ Fixed rules reject texts that are too short or mostly repeat themselves.  The re
 are compared with their language: a text's histogram of character classes and of
 common words should lie near the average histogram of the corpus in that language.
 The measure is the Jensen-Shannon distance, 0 for equal and 1 for disjoint
-histograms.  Short texts have ragged histograms, so each comparison has a least
-length below which it is left out.
+histograms.  By chance alone it falls with the root of a text's length, so distances are
+judged times that root, and texts too short for a comparison are left out of it.  How far
+is too far follows from the spread of all texts in the language.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenlab.session import materialize
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Words in a window; a power of two.
 WINDOW = 8
@@ -27,9 +30,12 @@ COMMON_WORDS = {
 #: Character classes as regular expression sets.  White space comes before them and all other characters after.
 CHARACTER_CLASSES = [r"a-z\p{Ll}", r"A-Z\p{Lu}", r"0-9\p{Nd}", r".,;:?'\"()-"]
 
-#: Words from which a text is compared with its language, and the distances that reject it.
-MIN_WORDS_CLASSES, MAX_CLASS_DISTANCE = 30, 0.4
-MIN_WORDS_COMMON, MAX_COMMON_DISTANCE = 100, 0.35
+#: Words from which a text is compared with its language.
+MIN_WORDS_CLASSES, MIN_WORDS_COMMON = 30, 100
+#: A distance is too far when its logarithm lies this many times further above the median than the upper quartile does.
+SPREAD = 3.5
+#: Distances times the root of the words that never reject, however alike the texts of a language are.
+MIN_CLASS_LIMIT, MIN_COMMON_LIMIT = 1.0, 2.5
 #: Texts that a language needs before its averages count as a reference.
 MIN_REFERENCE_TEXTS = 20
 
@@ -86,19 +92,45 @@ def _with_histograms(rows: DataFrame) -> DataFrame:
     )
 
 
+def _distances(rows: DataFrame) -> DataFrame:
+    """Add each text's distances from the usual histograms of its language."""
+    return rows.withColumns(
+        {
+            "class_distance": F.when(F.col("n_words") >= MIN_WORDS_CLASSES, jensen_shannon(F.col("classes"), F.col("usual_classes"))),
+            "common_distance": F.when(F.col("n_words") >= MIN_WORDS_COMMON, jensen_shannon(F.col("common_words"), F.col("usual_common_words"))),
+        }
+    )
+
+
+def _scaled(distance: str) -> Column:
+    return F.col(distance) * F.sqrt("n_words")
+
+
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Usual histograms of the corpus: at most one row for each language of `COMMON_WORDS`.
+    """Usual histograms of the corpus and limits of the distance from them: at most one row for each language of `COMMON_WORDS`.
 
     Each bin holds the median share over the texts of enough words (to 0.1 % in rank), so
-    neither long texts nor a large minority of junk moves the reference.
+    neither long texts nor a large minority of junk moves the reference.  The limits follow
+    from quartiles for the same reason.
     """
     known = docs.filter(F.col(lang).isin(*COMMON_WORDS))
-    texts = _with_histograms(_with_words(known, text, lang)).filter(F.col("n_words") >= MIN_WORDS_COMMON)
+    texts = _with_histograms(_with_words(known, text, lang)).filter(F.col("n_words") >= MIN_WORDS_CLASSES)
+    texts = materialize(texts.select("lang", "n_words", "classes", "common_words"))
     bins = {"classes": len(CHARACTER_CLASSES) + 2, "common_words": 1 + max(map(len, COMMON_WORDS.values()))}
     medians = [F.array(*[F.percentile_approx(F.get(h, F.lit(i)), 0.5, 1000) for i in range(n)]).alias(h) for h, n in bins.items()]
-    usual = texts.groupBy("lang").agg(F.count("*").alias("texts"), *medians).filter(F.col("texts") >= MIN_REFERENCE_TEXTS)
+    usual = texts.filter(F.col("n_words") >= MIN_WORDS_COMMON).groupBy("lang").agg(F.count("*").alias("texts"), *medians)
     total = lambda h: F.aggregate(h, F.lit(0.0), lambda s, x: s + x)
-    return usual.select("lang", *[_shares(F.col(h), total(h)).alias(f"usual_{h}") for h in bins])
+    usual = usual.filter(F.col("texts") >= MIN_REFERENCE_TEXTS).select("lang", *[_shares(F.col(h), total(h)).alias(f"usual_{h}") for h in bins])
+
+    def limit(distance: str, least: float) -> Column:
+        quartiles = F.percentile_approx(F.log(F.greatest(_scaled(distance), F.lit(0.1))), [0.5, 0.75], 1000)
+        return F.greatest(F.exp(quartiles[0] + SPREAD * (quartiles[1] - quartiles[0])), F.lit(least))
+
+    return _distances(texts.join(F.broadcast(usual), "lang")).groupBy("lang").agg(
+        *[F.first(f"usual_{h}").alias(f"usual_{h}") for h in bins],
+        limit("class_distance", MIN_CLASS_LIMIT).alias("class_limit"),
+        limit("common_distance", MIN_COMMON_LIMIT).alias("common_limit"),
+    )
 
 
 def _repeated_words(rows: DataFrame) -> DataFrame:
@@ -145,11 +177,9 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", name:
         "n_symbols": F.length(F.regexp_replace("joined", r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "base_failed": (n_words < 20) | (100 * repeats > 30 * n_words),
-        "class_distance": F.when(n_words >= MIN_WORDS_CLASSES, jensen_shannon(F.col("classes"), F.col("usual_classes"))),
-        "common_distance": F.when(n_words >= MIN_WORDS_COMMON, jensen_shannon(F.col("common_words"), F.col("usual_common_words"))),
     }
-    rows = rows.withColumns(measures)
-    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("common_distance") > MAX_COMMON_DISTANCE)
+    rows = _distances(rows.withColumns(measures))
+    far = (_scaled("class_distance") > F.col("class_limit")) | (_scaled("common_distance") > F.col("common_limit"))
     rows = rows.withColumn("kept", ~(F.col("base_failed") | F.coalesce(far, F.lit(False))))
     columns = [F.col("row")[c].alias(c) for c in docs.columns if c != name]
     return rows.select(*columns, F.struct(*MEASURES).alias(name))

@@ -52,6 +52,15 @@ def test_texts_unlike_their_language_are_rejected(documents):
     assert kept[32], "too short for its distances"
 
 
+def test_tables_and_texts_of_other_words_are_rejected(documents):
+    texts = [prose(RANDOM.randrange(100, 400)) for _ in range(150)]
+    for i in range(0, 150, 15):
+        texts[i] = "\n".join("| " + " | ".join(prose(5).split()) + " |" for _ in range(40))
+        texts[i + 1] = " ".join("".join(RANDOM.choices(["lo", "mi", "ra", "tes", "un"], k=3)) for _ in range(300)) + "."
+    kept = {r.doc_id: r.kept for r in quality_report(documents(texts)).collect()}
+    assert [i for i in kept if not kept[i]] == [i for i in kept if i % 15 < 2]
+
+
 def test_unknown_languages_and_clashing_columns(documents):
     docs = documents([prose(150).upper()] * 2, lang=None).selectExpr("*", "1 quality", "2 words", "3 n_words", "4 row")
     rows = quality_rules(docs).collect()
