@@ -1,12 +1,12 @@
 """Removal of runs of lines that the corpus already has.
 
 The lines of a document form a sequence of line ids.  All suffixes of these sequences are
-sorted by prefix doubling: the rank of a suffix by its first 2h lines follows from its rank by
-the first h and that of the suffix h lines on.  Sorting stops at the depth of the shortest
-run that counts.  Suffixes that are equal to that depth are an interval of the suffix
-array whose common prefix is at least that long; the earliest of them is the original and
-the others are copies.  A longer repeated run is a chain of such intervals, one for each
-of its lines, so together they cover the whole maximal run.
+ranked by their first line, then by one line more at a time: the rank of a suffix by its
+first h + 1 lines follows from its rank by the first h and that of the next suffix.  Ranking
+stops at the number of lines from which every run counts; shorter runs count when they have
+enough words.  Of the suffixes that are equal to a depth the earliest is the original and the
+others are copies.  A longer repeated run is a chain of such copies, one for each of its
+lines, so together they cover the whole maximal run.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from screenlab.operators.features import ordered_positions
 from screenlab.session import materialize
 
-MIN_LINES = 3
+#: A repeated run counts when it has as many lines or as many words.
+MIN_LINES, MIN_WORDS = 3, 50
 
 
 def _line_ids(docs: DataFrame, text: str) -> DataFrame:
-    """(doc, at, line, rank): the lines with a word, numbered in their document, and their position in the text."""
-    ids = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("line"), F.when(x.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(x)).alias("rank")))
-    lines = docs.select(_key(text), F.posexplode(F.filter(ids, lambda x: x["rank"].isNotNull())).alias("at", "x"))
-    return lines.select("doc", "at", "x.line", "x.rank")
+    """(doc, at, rank, own): the lines with a word, numbered in their document, their ids and numbers of words."""
+    count = lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))
+    ids = F.transform(F.split(text, "\n"), lambda x: F.struct(F.xxhash64(x).alias("rank"), count(x).alias("own")))
+    lines = docs.select(_key(text), F.posexplode(F.filter(ids, lambda x: x["own"] > 0)).alias("at", "x"))
+    return lines.select("doc", "at", "x.rank", "x.own")
 
 
 def _key(text: str):
@@ -38,34 +40,45 @@ def _only_shared(suffixes: DataFrame, *rank: str) -> DataFrame:
     return suffixes.join(shared, list(rank))
 
 
-def copied_runs(docs: DataFrame, min_lines: int = MIN_LINES, text: str = "text") -> DataFrame:
-    """(doc, at) of every line from which `min_lines` lines or more repeat an earlier place."""
-    lines = _line_ids(docs.filter("doc_id is not null"), text)
-    suffixes = materialize(_only_shared(lines, "rank").select("doc", "at", "rank").dropDuplicates(["doc", "at"]))
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        later = Window.partitionBy("doc").orderBy("at").rangeBetween(step, step)
-        pairs = suffixes.select("doc", "at", F.col("rank").alias("a"), F.first("rank").over(later).alias("b")).filter("b is not null")
-        pairs = materialize(_only_shared(pairs, "a", "b"))
-        ranks = ordered_positions(pairs.select("a", "b").distinct(), [], ["a", "b"], name="rank")
-        suffixes = pairs.join(ranks, ["a", "b"]).select("doc", "at", "rank")
-        depth += step
-    first = suffixes.groupBy("rank").agg(F.min(F.struct("doc.id", "doc.text", "at")).alias("first"))
+def _copies(suffixes: DataFrame, rank: list[str], depth: int) -> DataFrame:
+    """(doc, at) of the first `depth` lines of all suffixes but the earliest of each rank."""
     place = F.struct("doc.id", "doc.text", "at")
-    return suffixes.join(first, "rank").filter(place != F.col("first")).select("doc", "at")
+    first = suffixes.groupBy(*rank).agg(F.min(place).alias("first"))
+    later = suffixes.join(first, rank).filter(place != F.col("first"))
+    return later.select("doc", F.explode(F.sequence("at", F.col("at") + (depth - 1))).alias("at"))
+
+
+def copied_lines(docs: DataFrame, min_lines: int = MIN_LINES, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc, at) of every line in a run of `min_lines` lines or `min_words` words that repeats an earlier place.
+
+    A line that several such runs cover can come more than once.
+    """
+    counts = lambda rows, depth: rows if depth >= min_lines else rows.filter(F.col("words") >= min_words)
+    lines = _line_ids(docs.filter("doc_id is not null"), text)
+    suffixes = _only_shared(lines, "rank").select("doc", "at", "rank", "own", F.col("own").alias("words"))
+    suffixes = materialize(suffixes.dropDuplicates(["doc", "at"]))
+    found = _copies(counts(suffixes, 1), ["rank"], 1)
+    following = Window.partitionBy("doc").orderBy("at").rangeBetween(1, 1)
+    for depth in range(2, min_lines + 1):
+        words = F.col("own") + F.first("words").over(following)
+        pairs = suffixes.select("doc", "at", "own", F.col("rank").alias("a"), F.first("rank").over(following).alias("b"), words.alias("words"))
+        pairs = materialize(_only_shared(pairs.filter("b is not null"), "a", "b"))
+        found = found.union(_copies(counts(pairs, depth), ["a", "b"], depth))
+        if depth < min_lines:
+            ranks = ordered_positions(pairs.select("a", "b").distinct(), [], ["a", "b"], name="rank")
+            suffixes = pairs.join(ranks, ["a", "b"]).select("doc", "at", "rank", "own", "words")
+    return found
 
 
 def remove_copied_runs(docs: DataFrame, min_lines: int = MIN_LINES, text: str = "text", name: str = "n_removed_lines") -> DataFrame:
-    """Delete all but the earliest copy of runs of `min_lines` lines or more.
+    """Delete all but the earliest copy of runs of `min_lines` lines or `MIN_WORDS` words, or more.
 
     Copies are ordered by doc_id, then by place.  Blank lines neither count nor interrupt a
     run, and stay.  All rows and columns stay, with the shorter text and the number of
     lines removed as the column `name`, replacing one of that name.  Null texts stay null.
     Rows that repeat a doc_id and its text lose the same lines; rows without a doc_id lose none.
     """
-    gone = copied_runs(docs, min_lines, text).select("doc", F.explode(F.sequence("at", F.col("at") + (min_lines - 1))).alias("at"))
-    gone = gone.groupBy("doc").agg(F.collect_set("at").alias("gone"))
+    gone = copied_lines(docs, min_lines, text).groupBy("doc").agg(F.collect_set("at").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), _key(text), F.col(text).alias("text")).join(gone, "doc", "left")
     rows = rows.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n")))
     rows = rows.withColumn("places", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(r"[^\x20\x09-\x0D]")))
