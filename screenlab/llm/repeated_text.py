@@ -8,8 +8,10 @@ to be sorted:
     fingerprint leads it.  Equal strings have the same leader, and neighbours mostly
     share theirs, so one leader stands for a stretch of text.
 2.  Leaders that only one document has are dropped: nothing in their stretch repeats.
-3.  The remaining stretches go to buckets by ranges of their leader, so equal strings end
-    up together.  Each bucket sorts its strings and compares neighbours.
+3.  Of the remaining stretches, each block of documents sends every distinct string's
+    fingerprint once, with the smallest doc_id that has it there.  Parts by ranges of the
+    fingerprint tell each block whether another one has it earlier.  So a string that is
+    everywhere costs one entry for each block.
 
 Equality is by 64-bit fingerprints throughout.
 """
@@ -32,8 +34,8 @@ _RUN = 1 << 19
 
 MESSAGE = "block int, part int, keys binary, many binary"
 ANSWER = "block int, part int, keys binary"
-STRETCHES = "block int, part int, docs binary, starts binary, sizes binary, data binary"
-COVERED = "block int, docs binary, starts binary, stops binary"
+STRINGS = "block int, part int, keys binary, docs binary, many binary"
+EARLIEST = "block int, part int, keys binary, outside binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -70,6 +72,35 @@ def _stretches(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return mix(leaders[starts]), np.searchsorted(stops, starts, side="right"), starts, counts, buffer
 
 
+def _squeezed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """As `packed`, for 64-bit values: compressed by byte position, as the leading bytes are mostly alike."""
+    planes = (values[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(bounds[:-1], bounds[1:]))
+    return pa.array([pa.compress(x, "zstd", asbytes=True) for x in planes], pa.binary())
+
+
+def _restored(column: pa.ChunkedArray, counts: list[int], dtype) -> list[np.ndarray]:
+    planes = (np.frombuffer(pa.decompress(x, 8 * n, "zstd"), np.uint8) for x, n in zip(column.to_pylist(), counts))
+    return [np.ascontiguousarray(x.reshape(8, -1).T).reshape(-1).view(dtype) for x in planes]
+
+
+def _steps(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences from the one before, beginning anew at each bound; sums restore them."""
+    steps = keys.copy()
+    steps[1:] -= keys[:-1]
+    begin = bounds[:-1][bounds[:-1] < bounds[1:]]
+    steps[begin] = keys[begin]
+    return steps
+
+
+def _distinct(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, the first document of each, and whether another one has it; documents come in order."""
+    order = np.argsort(keys, kind="stable")
+    keys, docs = keys[order], docs[order]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    last = np.append(begin[1:], len(keys))[: len(begin)] - 1
+    return keys[begin], docs[begin], (docs[begin] != docs[last]).astype(np.uint8)
+
+
 def _ask(parts: int):
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         ids, texts = ordered(table)
@@ -78,15 +109,10 @@ def _ask(parts: int):
             leaders, text, *_ = _stretches(run)
             keys.append(leaders)
             docs.append(ids[first + text])
-        keys, docs = np.concatenate(keys), np.concatenate(docs)
-        order = np.argsort(keys, kind="stable")  # documents stay in order within a key
-        keys, docs = keys[order], docs[order]
-        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        last = np.append(begin[1:], len(keys)) - 1
-        bounds = cut(keys[begin], parts)
-        many = (docs[begin] != docs[last]).astype(np.uint8)
+        keys, _, many = _distinct(np.concatenate(keys), np.concatenate(docs))
+        bounds = cut(keys, parts)
         block = pa.array(np.full(parts, key[0].as_py(), np.int32))
-        return pa.table([block, pa.array(np.arange(parts, dtype=np.int32)), packed(keys[begin], bounds), packed(many, bounds)], names=["block", "part", "keys", "many"])
+        return pa.table([block, pa.array(np.arange(parts, dtype=np.int32)), packed(keys, bounds), packed(many, bounds)], names=["block", "part", "keys", "many"])
 
     return ask
 
@@ -101,108 +127,82 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table([table.column("block"), table.column("part"), pa.array(told, pa.binary())], names=["block", "part", "keys"])
 
 
-def _take(buffer: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes [start, start + size) of a buffer, one after the other."""
-    shift = starts - (np.cumsum(sizes) - sizes)
-    return buffer[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
-
-
 def _send(parts: int):
     def send(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        """A block's stretches whose leader is shared; equal ones are sent for each document but with one text."""
+        """The distinct strings of a block's stretches whose leader is shared, each with its first document."""
         ids, texts = ordered(left)
         shared = np.sort(np.concatenate([np.empty(0, np.uint64), *unpacked(right.column("keys"), np.uint64)]))
-        found = []
+        keys, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for first, run in encoded_slices(texts, _RUN):
             leaders, text, starts, counts, buffer = _stretches(run)
-            at = np.minimum(np.searchsorted(shared, leaders), max(len(shared) - 1, 0))
-            keep = shared[at] == leaders if len(shared) else np.zeros(len(leaders), dtype=bool)
-            leaders, text, starts, counts = leaders[keep], text[keep], starts[keep], counts[keep]
-            offsets = np.cumsum([0, *(len(data) for data in run)])
-            sizes = counts + LENGTH - 1
-            found.append((leaders, ids[first + text], starts - offsets[text], sizes, _take(buffer, starts, sizes)))
-        leaders, docs, starts, sizes, data = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(leaders, kind="stable")
-        begin = np.cumsum(sizes) - sizes
-        data, sizes = _take(data, begin[order], sizes[order]), sizes[order]
-        bounds = cut(leaders[order], parts)
-        edges = np.concatenate([[0], np.cumsum(sizes)])[bounds]
-        columns = [packed(x[order], bounds) for x in (docs, starts.astype(np.int32))]
-        texts = pa.array([pa.compress(data[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(edges, edges[1:])], pa.binary())
+            keep = np.isin(leaders, shared)
+            text, starts, counts = text[keep], starts[keep], counts[keep]
+            if len(starts):
+                at = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+                keys.append(RollingHash(buffer).of(at, at + LENGTH))
+                docs.append(np.repeat(ids[first + text], counts))
+        keys, docs, many = _distinct(np.concatenate(keys), np.concatenate(docs))
+        bounds = cut(keys, parts)
         block = pa.array(np.full(parts, key[0].as_py(), np.int32))
-        return pa.table(
-            [block, pa.array(np.arange(parts, dtype=np.int32)), *columns, packed(sizes.astype(np.int32), bounds), texts],
-            names=["block", "part", "docs", "starts", "sizes", "data"],
-        )
+        columns = [_squeezed(_steps(keys, bounds), bounds), _squeezed(docs, bounds), packed(many, bounds)]
+        return pa.table([block, pa.array(np.arange(parts, dtype=np.int32)), *columns], names=["block", "part", "keys", "docs", "many"])
 
     return send
 
 
-def _fingerprints(buffer: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Fingerprints of all strings of each stretch, the stretches lying end to end."""
-    stops, found, a = np.cumsum(sizes), [np.empty(0, np.uint64)], 0
-    while a < len(sizes):
-        begin = stops[a] - sizes[a]
-        b = max(a + 1, int(np.searchsorted(stops, begin + _RUN)))
-        counts = sizes[a:b] - LENGTH + 1
-        at = np.arange(counts.sum()) + np.repeat(np.arange(b - a) * (LENGTH - 1), counts)
-        found.append(RollingHash(buffer[begin : stops[b - 1]]).of(at, at + LENGTH))
-        a = b
-    return np.concatenate(found)
-
-
 def _compare(table: pa.Table) -> pa.Table:
-    """Sort a bucket's strings and mark those that an earlier document has as well."""
-    blocks = table.column("block").to_numpy()
-    docs, starts, sizes = (unpacked(table.column(c), t) for c, t in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32)))
-    data = [pa.decompress(x, int(n.sum()), "zstd") for x, n in zip(table.column("data").to_pylist(), sizes)]
-    buffer = np.concatenate([np.frombuffer(x, np.uint8) for x in data])
-    block = np.repeat(blocks, [len(x) for x in docs])
-    docs, starts, sizes = np.concatenate(docs), np.concatenate(starts).astype(np.int64), np.concatenate(sizes).astype(np.int64)
-    counts = sizes - LENGTH + 1
-    which = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    inside = (np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
-    strings = _fingerprints(buffer, sizes)
-    order = np.argsort(strings)
-    new = np.append(True, strings[order][1:] != strings[order][:-1])[: len(order)]
-    begin = np.flatnonzero(new)
-    earliest = np.minimum.reduceat(docs[which[order]], begin) if len(begin) else docs
-    covered = np.zeros(len(which), dtype=bool)
-    covered[order] = docs[which[order]] > np.repeat(earliest, np.diff(np.append(begin, len(order))))
-    # Runs of covered strings that follow each other in one stretch cover one span.
-    first, last = covered.copy(), covered.copy()
-    first[1:] &= ~covered[:-1] | (which[1:] != which[:-1])
-    last[:-1] &= ~covered[1:] | (which[1:] != which[:-1])
-    here = which[first]
-    begins, ends = starts[here] + inside[first], starts[which[last]] + inside[last] + LENGTH
-    order = np.argsort(block[here], kind="stable")
-    told, bounds = np.unique(block[here][order], return_index=True)
-    bounds = np.append(bounds, len(order))
-    return pa.table(
-        [pa.array(told.astype(np.int32)), packed(docs[here][order], bounds), packed(begins[order], bounds), packed(ends[order], bounds)],
-        names=["block", "docs", "starts", "stops"],
-    )
+    """Tell each block which of its strings repeat, and whether the first document is outside the block."""
+    many = unpacked(table.column("many"), np.uint8)
+    counts = [len(x) for x in many]
+    asked = [np.cumsum(x, dtype=np.uint64) for x in _restored(table.column("keys"), counts, np.uint64)]
+    docs = _restored(table.column("docs"), counts, np.int64)
+    keys, every = np.concatenate(asked), np.concatenate(docs)
+    order = np.argsort(keys)
+    begin = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)])
+    earliest = np.empty_like(every)
+    if len(keys):
+        earliest[order] = np.repeat(np.minimum.reduceat(every[order], begin), np.diff(np.append(begin, len(keys))))
+    outside = earliest < every
+    told = outside | (np.concatenate(many) > 0)
+    edges = np.cumsum([0, *(len(x) for x in asked)])
+    bounds = np.concatenate([[0], np.cumsum(told)])[edges]
+    return pa.table([table.column("block"), table.column("part"), _squeezed(_steps(keys[told], bounds), bounds), packed(outside[told].astype(np.uint8), bounds)], names=["block", "part", "keys", "outside"])
 
 
 def _remove(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-    """Each document's bytes outside its covered spans."""
+    """Each document's bytes outside the strings that an earlier one has."""
     ids, texts = ordered(left)
-    docs, starts, stops = (np.concatenate([np.empty(0, np.int64), *unpacked(right.column(c), np.int64)]) for c in ("docs", "starts", "stops"))
-    order = np.lexsort((starts, docs))
-    docs, starts, stops = docs[order], starts[order], stops[order]
+    outside = unpacked(right.column("outside"), np.uint8)
+    told = _restored(right.column("keys"), [len(x) for x in outside], np.uint64)
+    keys = np.concatenate([np.empty(0, np.uint64), *(np.cumsum(x, dtype=np.uint64) for x in told)])
+    order = np.argsort(keys)
+    keys, outside = keys[order], np.concatenate([np.empty(0, np.uint8), *outside])[order]
+    # Documents come in order, so the first to have a string that no other block had before keeps it.
+    owner = np.where(outside > 0, np.iinfo(np.int64).min, np.iinfo(np.int64).max)
+    likely = np.zeros(1 << 24, dtype=bool)  # by leading bits, so that few strings are searched for
+    likely[keys >> np.uint64(40)] = True
     rows = []
-    for i, text in zip(ids.tolist(), texts):
-        data = (text or "").encode()
-        a, b = np.searchsorted(docs, [i, i + 1])
-        spans = sorted(set(zip(starts[a:b].tolist(), stops[a:b].tolist())))
-        kept, at, n_spans = [], 0, 0
-        for start, stop in spans:
-            if start > at or not n_spans:
-                kept.append(data[at:start])
-                n_spans += 1
-            at = max(at, stop)
-        kept = b"".join([*kept, data[at:]])
-        rows.append((i, len(data), len(data) - len(kept), n_spans, kept))
+    for first, run in encoded_slices(texts, _RUN):
+        buffer = np.frombuffer(b"".join(run), dtype=np.uint8)
+        bounds = np.cumsum([0, *(len(data) for data in run)])
+        change = np.zeros(len(buffer) + 1, dtype=np.int32)
+        if len(keys) and len(buffer) >= LENGTH:
+            at = np.arange(len(buffer) - LENGTH + 1)
+            strings = RollingHash(buffer).of(at, at + LENGTH)
+            at = np.flatnonzero(likely[strings >> np.uint64(40)])
+            found = np.minimum(np.searchsorted(keys, strings[at]), len(keys) - 1)
+            text = np.searchsorted(bounds, at, side="right") - 1
+            real = (keys[found] == strings[at]) & (at + LENGTH <= bounds[text + 1])
+            at, found, docs = at[real], found[real], ids[first + text[real]]
+            np.minimum.at(owner, found, docs)
+            at = at[(owner[found] < docs) | (outside[found] > 0)]
+            change[at] += 1
+            change[at + LENGTH] -= 1
+        gone = np.cumsum(change[:-1]) > 0
+        for i, a, b in zip(ids[first : first + len(run)].tolist(), bounds[:-1], bounds[1:]):
+            here = gone[a:b]
+            n_spans = int(here[:1].sum() + (here[1:] & ~here[:-1]).sum())
+            rows.append((i, int(b - a), int(here.sum()), n_spans, buffer[a:b][~here].tobytes()))
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
     return pa.table([pa.array([r[k] for r in rows], pa.binary() if k == 4 else pa.int64()) for k in range(5)], names=names)
 
@@ -213,7 +213,7 @@ def remove_repeated(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text counts as empty.  Strings never cross documents, and they are judged on
     the input, not on what other removals leave.  Kept bytes can begin or end inside a
     character.  Rows with the same doc_id count as one document with several texts,
-    which do not remove from each other but share the spans found; rows without a doc_id
+    which do not remove from each other; rows without a doc_id
     are left out.
     """
     blocks = count_blocks(docs, text)
@@ -221,9 +221,9 @@ def remove_repeated(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = in_blocks(docs, blocks, text)
     asked = texts.groupBy("block").applyInArrow(_ask(parts), MESSAGE)
     shared = asked.groupBy("part").applyInArrow(_answer, ANSWER)
-    stretches = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_send(parts), STRETCHES)
-    covered = stretches.groupBy("part").applyInArrow(_compare, COVERED)
-    return texts.groupBy("block").cogroup(covered.groupBy("block")).applyInArrow(_remove, RESULT)
+    strings = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_send(parts), STRINGS)
+    earliest = strings.groupBy("part").applyInArrow(_compare, EARLIEST)
+    return texts.groupBy("block").cogroup(earliest.groupBy("block")).applyInArrow(_remove, RESULT)
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:

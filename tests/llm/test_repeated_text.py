@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from screenlab.llm import blocks
-from screenlab.llm.repeated_text import LENGTH, repetition_report
+from screenlab.llm.repeated_text import LENGTH, _ask, _send, repetition_report
 
 
 def plain(rows):
@@ -54,3 +55,14 @@ def test_empty_table_and_repeated_rows(documents):
     found = sorted((r.doc_id, r.n_removed) for r in repetition_report(docs).collect())
     assert found == [(1, 0), (1, 0), (2, 60)]
     assert repetition_report(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_many_documents_is_sent_once_per_block():
+    passage = "".join(random.Random(1).choices("abcdefgh ", k=400))
+    sizes = []
+    for n in (2, 200):
+        texts = pa.table({"doc_id": pa.array(range(n), pa.int64()), "text": [passage] * n})
+        shared = _ask(1)((pa.scalar(0),), texts)
+        sent = _send(1)((pa.scalar(0),), texts, shared)
+        sizes.append(len(sent.column("many")[0].as_py()))
+    assert sizes == [400 - LENGTH + 1] * 2
