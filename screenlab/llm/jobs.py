@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlab.llm import contamination, language_model, near_duplicates, pieces, quality, repeated_lines, repeated_text, secrets, warc, weak_labels
+from screenlab.llm import contamination, exact_copies, language_model, near_duplicates, pieces, quality, repeated_lines, repeated_text, secrets, vector_codes, warc, weak_labels
 from screenlab.session import checkpoint_dir
 from screenlab.sources.tables import load_table
 
@@ -63,3 +63,13 @@ def tokens(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain items of the benchmark."""
     return contamination.leaked_items(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts and the one that each group keeps."""
+    return exact_copies.copy_report(load_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error."""
+    return vector_codes.code_report(load_table(spark, folder, "embeddings"))

@@ -27,6 +27,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Bytes of text whose distinct words are encoded together.
 BATCH = 16 << 20
+#: Tokens that are decoded together.
+DECODED = 1 << 18
 
 
 @dataclass
@@ -146,11 +148,16 @@ class PieceModel:
         """The texts of lists of ids."""
         sizes = np.array([len(x) for x in self.bytes_of])
         data = np.frombuffer(b"".join(self.bytes_of) + b" ", dtype=np.uint8)
-        tokens = ids.flatten().to_numpy()
-        size, start = sizes[tokens], (np.cumsum(sizes) - sizes)[tokens]
-        total = np.concatenate([[0], np.cumsum(size)])
-        text = data[np.arange(total[-1]) + np.repeat(start - total[:-1], size)].tobytes()
+        starts, tokens = np.cumsum(sizes) - sizes, ids.flatten().to_numpy()
+        pieces = []
+        for at in range(0, len(tokens), DECODED):
+            part = tokens[at : at + DECODED]
+            size = sizes[part]
+            ends = np.cumsum(size)
+            pieces.append(data[np.arange(ends[-1]) + np.repeat(starts[part] - ends + size, size)].tobytes())
+        text = b"".join(pieces)
         counts = ids.value_lengths().fill_null(0).to_numpy()
+        total = np.concatenate([[0], np.cumsum(sizes[tokens], dtype=np.int64)])
         bounds = total[np.concatenate([[0], np.cumsum(counts)])].tolist()
         return pa.array([text[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])], pa.string())
 
@@ -231,6 +238,15 @@ def decode_tokens(docs: DataFrame, model_path: str, tokens: str = "tokens", name
 
 def encoding_report(docs: DataFrame, model_path: str) -> DataFrame:
     """Per document its ids, their number, and whether they decode to the text again."""
-    done = decode_tokens(encode_texts(docs.select("doc_id", "text"), model_path), model_path)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return done.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", same.alias("round_trip"))
+    model = PieceModel.load(model_path)
+
+    @F.arrow_udf("tokens array<int>, round_trip boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        runs = []
+        for run in _runs(texts):
+            ids = _encoded(model, run)
+            runs.append(pa.StructArray.from_arrays([ids, pc.equal(model.decode(ids), run.fill_null(""))], ["tokens", "round_trip"]))
+        return pa.concat_arrays(runs) if runs else pa.array([], pa.struct([("tokens", pa.list_(pa.int32())), ("round_trip", pa.bool_())]))
+
+    done = docs.select("doc_id", encode("text").alias("done"))
+    return done.select("doc_id", F.size("done.tokens").cast("long").alias("n_tokens"), "done.tokens", "done.round_trip")

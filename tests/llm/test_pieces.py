@@ -64,3 +64,14 @@ def test_mark_in_a_text_extra_columns_and_empty_tables(documents, merge_model):
     assert [r.round_trip for r in encoding_report(docs, merge_model).orderBy("doc_id").collect()] == [False, True]
     assert encode_texts(docs, merge_model).columns == docs.columns
     assert encoding_report(docs.limit(0), merge_model).count() == 0
+
+
+def test_report_encodes_each_text_once(documents, merge_model):
+    plan = encoding_report(documents(["a"]), merge_model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("encode(") == 1
+
+
+def test_long_texts_decode_over_several_steps(documents, merge_model, monkeypatch):
+    monkeypatch.setattr("screenlab.llm.pieces.DECODED", 7)
+    rows = encoding_report(documents([*ODD, syllables(50)]), merge_model).collect()
+    assert all(r["round_trip"] for r in rows)
