@@ -45,6 +45,25 @@ def f_test_p_value(ssb: Column, ssw: Column, n: Column, k: Column) -> Column:
     )
 
 
+def welch_p_value(difference: Column, n1: Column, var1: Column, n2: Column, var2: Column) -> Column:
+    """Two-sided p-value of Welch's t-test for two means that differ by ``difference``.
+
+    ``var1`` and ``var2`` are sample variances; degrees of freedom follow Welch and
+    Satterthwaite.  Null when both variances are 0.
+    """
+    e1, e2 = var1 / n1, var2 / n2
+    total = e1 + e2
+    freedom = total * total / (e1 * e1 / (n1 - 1) + e2 * e2 / (n2 - 1))
+    x = freedom / (freedom + difference * difference / total)
+    return F.when(total > 0, regularized_beta(x, freedom / 2, F.lit(0.5)))
+
+
+def normal_p_value(z: Column) -> Column:
+    """Two-sided p-value of a standard normal statistic."""
+    tail = F.java_method(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), (F.abs(z) / F.sqrt(F.lit(2.0))).cast("double"))
+    return tail.cast("double")
+
+
 def corrected_skewness(n: Column, g1: Column, m2_zero: Column) -> Column:
     """Sample (bias-corrected) skewness ``G1 = g1 sqrt(n(n-1)) / (n-2)``.
 

@@ -12,12 +12,16 @@ cell-line sheet), ``tissue_decode`` (cancer-type code sheet) and ``compounds``.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlab.functions.columns import col
-from screenlab.operators import distributions, features, filters, joins, profile, projections, quantiles, screening
-from screenlab.sources.tables import load_table, with_file_order
+from screenlab.operators import comparisons, distributions, features, filters, joins, profile, projections, quantiles, screening, similarity
+from screenlab.session import checkpoint_dir
+from screenlab.sources.tables import load_table, table_path, with_file_order
+from screenlab.streaming.intake import take_in_results
 
 #: The response: natural log of the concentration that halves growth.
 TARGET = "LN_IC50"
@@ -539,6 +543,14 @@ def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.report_table(parts)
 
 
+def response_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted response of held-out rows from eight annotations; logs errors and feature importance."""
+    from screenlab.plans import pipelines
+
+    result = pipelines.response_model(_wide(spark, folder), STRATUM, ANNOTATION_FEATURES, ENCODED_FEATURES, TARGET)
+    return result.log_reports("response_model").select(*ENCODED_FEATURES, TARGET, "prediction")
+
+
 # ------------------------------------------------------------ curve hygiene
 
 
@@ -559,3 +571,50 @@ def compound_annotations(spark: SparkSession, folder: str) -> DataFrame:
     return joins.annotate(
         _raw(spark, folder), compounds, "DRUG_ID", ["TARGET", "TARGET_PATHWAY", "SCREENING_SITE"], "COMPOUND_", "annotated"
     )
+
+
+# -------------------------------------------------------------- comparisons
+
+
+def selective_compounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Compounds to which one cancer type responds unlike all others, with corrected p-values."""
+    known = filters.exclude_value(_raw(spark, folder), STRATUM, "UNCLASSIFIED")
+    found = comparisons.group_against_rest(known, "DRUG_ID", STRATUM, SCREEN_KEY, TARGET)
+    return found.withColumnRenamed("n_group", "n_type")
+
+
+def selective_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Molecular targets whose compounds act more selectively on a cancer type than others do."""
+    parts = F.transform(F.split("TARGET", ","), F.trim)
+    targets = load_table(spark, folder, "compounds").select("DRUG_ID", F.array_distinct(F.filter(parts, lambda x: x != "")).alias("target"))
+    found = selective_compounds(spark, folder).select("DRUG_ID", STRATUM, "difference").join(targets, "DRUG_ID")
+    return comparisons.carriers_against_others(found, STRATUM, "target", "difference")
+
+
+def screen_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per compound, how well the annotated and the raw screen agree on shared cell lines."""
+    found = comparisons.table_agreement(_wide(spark, folder), _raw(spark, folder), "DRUG_ID", SCREEN_KEY, TARGET)
+    return found.withColumnRenamed("n_units", "n_lines")
+
+
+def compound_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of the response profiles of every two compounds over shared cell lines."""
+    found = similarity.profile_correlations(_raw(spark, folder), "DRUG_ID", SCREEN_KEY, TARGET)
+    return found.withColumnsRenamed({"subject_a": "DRUG_ID_A", "subject_b": "DRUG_ID_B", "n_shared": "n_lines"})
+
+
+# ------------------------------------------------------------------- intake
+
+
+def screen_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw screen taken in as a stream: every result once, those without a response in a table of their own.
+
+    Both tables are written to a new folder beside the session's checkpoints.
+    """
+    out = f"{checkpoint_dir(spark)}/intake-{uuid4()}"
+    schema = _raw(spark, folder).schema
+    # As a pattern, the path may also be that of a single file.
+    arrivals = spark.readStream.schema(schema).parquet(table_path(folder, "screen_raw") + "*")
+    for query in take_in_results(arrivals, TARGET, f"{out}/accepted", f"{out}/quarantine", f"{out}/progress"):
+        query.awaitTermination()
+    return spark.read.schema(schema).parquet(f"{out}/accepted")

@@ -14,12 +14,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenlab.functions.columns import col, present_columns, require_columns
-from screenlab.operators import distributions, features, filters, joins, profile, projections, screening
+from screenlab.functions.columns import clean_double, col, present_columns, require_columns
+from screenlab.operators import distributions, effects, features, filters, joins, profile, projections, screening
 from screenlab.operators.missingness import indicator_correlation
+from screenlab.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,22 @@ class PipelineResult:
 # ------------------------------------------------------------ clean & encode
 
 
+def cleaning_rules(wide: DataFrame, stratum: str, annotations: Sequence[str]) -> list[tuple[str, Column]]:
+    """The ordered rules by which rows are dropped: no stratum, an unclassified one, no known annotation."""
+    return [
+        ("null " + stratum, col(stratum).isNull()),
+        (stratum + " is UNCLASSIFIED", col(stratum).eqNullSafe(F.lit("UNCLASSIFIED"))),
+        ("all annotations UNKNOWN", filters.all_sentinel([a for a in annotations if a in wide.columns], "UNKNOWN")),
+    ]
+
+
+def apply_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """The rows that no rule drops."""
+    for _, drop in rules:
+        df = df.filter(~F.coalesce(drop, F.lit(False)))
+    return df
+
+
 def clean_and_encode(
     wide: DataFrame,
     stratum: str,
@@ -73,16 +90,9 @@ def clean_and_encode(
     Reports: ``coverage`` (before cleaning), ``audit`` and ``encoding``.
     """
     coverage = profile.column_coverage(wide, [c for c in coverage_columns if c in wide.columns])
-    rules = [
-        ("null " + stratum, col(stratum).isNull()),
-        (stratum + " is UNCLASSIFIED", col(stratum).eqNullSafe(F.lit("UNCLASSIFIED"))),
-        ("all annotations UNKNOWN", filters.all_sentinel([a for a in annotations if a in wide.columns], "UNKNOWN")),
-    ]
+    rules = cleaning_rules(wide, stratum, annotations)
     audit = filters.cleaning_audit(wide, rules)
-    kept = wide
-    for _, drop in rules:
-        kept = kept.filter(~F.coalesce(drop, F.lit(False)))
-    kept = filters.require_not_missing(kept, target)
+    kept = filters.require_not_missing(apply_rules(wide, rules), target)
     feats = present_columns(kept, list(encoded), on_missing="warn", what="clean-and-encode input")
     vocab = features.label_vocabulary(kept, feats, fill)
     coded = features.apply_codes(kept.select(*[col(c) for c in feats], col(target)), vocab, feats, "_enc", fill=fill)
@@ -172,6 +182,28 @@ def model_matrix(
     return PipelineResult(data, {"feature_names": model.feature_names(), "summary": summary})
 
 
+# ------------------------------------------------------------ response model
+
+
+def response_model(
+    wide: DataFrame, stratum: str, annotations: Sequence[str], predictors: Sequence[str], target: str, fill: str = "UNKNOWN", test_size: float = 0.2, seed: int = 42
+) -> PipelineResult:
+    """Learn the target from categorical features on the cleaned rows and predict held-out ones.
+
+    Rows are cleaned as for encoding, null features read ``fill``, and exactly
+    ``ceil(test_size n)`` rows are held out by a seeded hash.  One row per held-out row: the
+    features, the target and ``prediction``.  Reports: ``metrics`` (root mean squared error,
+    mean absolute error and R2 on the held-out rows) and ``importance`` of the features.
+    """
+    kept = filters.require_not_missing(apply_rules(wide, cleaning_rules(wide, stratum, annotations)), target)
+    split = features.train_test_split(kept, test_size, seed)
+    x = [F.coalesce(col(c).cast("string"), F.lit(fill)).alias(c) for c in predictors]
+    train, test = (split.filter(F.col("split") == part).select(*x, clean_double(kept, target).alias(target)) for part in ("train", "test"))
+    model = effects.fit_effects(train, predictors, target)
+    predicted = materialize(model.predict(test, [*predictors, target]))
+    return PipelineResult(predicted, {"metrics": effects.error_metrics(predicted, target), "importance": model.importance(predicted)})
+
+
 def scaling_comparison(train: DataFrame, numeric: Sequence[str] | None = None, bins: int = 30) -> DataFrame:
     """Histogram and box statistics of each numeric feature, raw (missing
     values dropped) against imputed and standard-scaled, in long form:

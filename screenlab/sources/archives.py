@@ -18,9 +18,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenlab.sources.csv import NULL_TOKENS, as_schema, infer_schema, text_schema, type_text_columns
+from screenlab.sources.csv import NULL_TOKENS, as_schema, infer_schema, type_text_columns
 
 BATCH_ROWS = 10_000
 
@@ -85,8 +86,8 @@ def first_csv_member(zf: zipfile.ZipFile) -> str | None:
     return None
 
 
-def _first_header(spark: SparkSession, paths: str | list[str], pattern: str | None, encoding: str) -> list[str]:
-    """The header of the first archive that has a CSV member."""
+def _all_columns(spark: SparkSession, paths: str | list[str], pattern: str | None, encoding: str) -> list[str]:
+    """The columns of all archives' first CSV members: those of the first path, then what others add."""
 
     def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,33 +100,20 @@ def _first_header(spark: SparkSession, paths: str | list[str], pattern: str | No
                         yield pd.DataFrame({"path": [path], "header": [header]})
 
     found = _binary_files(spark, paths, pattern).mapInPandas(headers, "path string, header array<string>")
-    first = found.orderBy("path").first()
-    if first is None or not first.header:
-        raise ValueError(f"no CSV header in the archives of {paths}, and no schema given")
-    return first.header
+    layouts = found.groupBy("header").agg(F.min("path").alias("path")).orderBy("path").collect()
+    return list(dict.fromkeys(name for layout in layouts for name in layout["header"]))
 
 
-def read_zipped_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    schema: T.StructType | str | None = None,
-    null_tokens=NULL_TOKENS,
-    pattern: str | None = "*.zip",
-    encoding: str = "utf-8",
-) -> DataFrame:
-    """Read the first CSV member of each archive into the declared schema, or into inferred types without one.
+def zipped_texts(spark: SparkSession, paths: str | list[str], names: list[str] | None = None, pattern: str | None = "*.zip", encoding: str = "utf-8") -> DataFrame:
+    """The first CSV member of each archive as text columns, matched by its header.
 
-    The member's first line is its header, by which columns are matched.  A header without a
-    declared column, or a record whose number of fields differs from the header's, fails the
-    job with an error naming the archive.  An archive without a CSV member
-    fails the job with an error naming the archive.
+    With ``names``, every archive must have these columns and every record the header's
+    number of fields.  Without, the table has the columns of all archives; an archive that
+    lacks one and a record that ends early give nulls.  A record with more fields than its
+    header, or an archive without a CSV member, fails the job with an error naming the archive.
     """
-    if schema is None:
-        text = T.StructType([T.StructField(name, T.StringType()) for name in _first_header(spark, paths, pattern, encoding)])
-    else:
-        schema = as_schema(schema)
-        text = text_schema(schema)
-    names = text.names
+    declared = names is not None
+    names = names if declared else _all_columns(spark, paths, pattern, encoding)
     given = paths
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,17 +126,18 @@ def read_zipped_csv(
                         raise ValueError(f"archive {shown} holds no CSV member")
                     with zf.open(member) as raw:
                         reader = csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline=""))
-                        header = next(reader, names)
+                        header = next(reader, names if declared else [])
                         absent = [n for n in names if n not in header]
-                        if absent:
+                        if absent and declared:
                             raise ValueError(f"{member} in {shown} has no column {', '.join(absent)}")
-                        places = [header.index(n) for n in names]
-                        chunk: list[list[str]] = []
+                        places = [header.index(n) if n in header else len(header) for n in names]
+                        chunk: list[list[str | None]] = []
                         for rec in reader:
                             if not rec:
                                 continue
-                            if len(rec) != len(header):
+                            if len(rec) > len(header) or declared and len(rec) < len(header):
                                 raise ValueError(f"{member} in {shown}, line {reader.line_num}: {len(rec)} fields, not {len(header)}")
+                            rec += [None] * (len(header) + 1 - len(rec))
                             chunk.append([rec[i] for i in places])
                             if len(chunk) >= BATCH_ROWS:
                                 yield pd.DataFrame(chunk, columns=names, dtype=object)
@@ -156,5 +145,26 @@ def read_zipped_csv(
                         if chunk:
                             yield pd.DataFrame(chunk, columns=names, dtype=object)
 
-    texts = _binary_files(spark, paths, pattern).mapInPandas(rows, text)
+    return _binary_files(spark, paths, pattern).mapInPandas(rows, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+
+
+def read_zipped_csv(
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: T.StructType | str | None = None,
+    null_tokens=NULL_TOKENS,
+    pattern: str | None = "*.zip",
+    encoding: str = "utf-8",
+) -> DataFrame:
+    """Read the first CSV member of each archive into the declared schema, or into inferred types without one.
+
+    The member's first line is its header, by which columns are matched.  A header without a
+    declared column, or a record whose number of fields differs from the header's, fails the
+    job with an error naming the archive.  Without a schema the table has the columns of all
+    archives, null where one lacks them.  An archive without a CSV member fails the job.
+    """
+    schema = None if schema is None else as_schema(schema)
+    texts = zipped_texts(spark, paths, schema.names if schema else None, pattern, encoding)
+    if not texts.columns:
+        raise ValueError(f"no CSV header in the archives of {paths}, and no schema given")
     return type_text_columns(texts, schema or infer_schema(texts, null_tokens), null_tokens)
