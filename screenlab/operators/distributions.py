@@ -103,24 +103,22 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     )
 
 
-def density_curve(
-    df: DataFrame, value: str, grid: int = 200, bins: int = 50, prebin: int | None = None
-) -> DataFrame:
+#: Half the width of a bin in units of the kernel, and the terms of its series: together exact to about 1e-16.
+REACH, TERMS = 0.2, 16
+
+
+def density_curve(df: DataFrame, value: str, grid: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density over ``grid`` points from the minimum to the maximum.
 
     The bandwidth is ``s * n^(-1/5)`` with ``s`` the sample standard deviation
     (Scott's rule).  ``scaled_count`` rescales the density to the counts of a
-    ``bins``-bin histogram: ``density * n * (max - min) / bins``.  Every value
-    adds its kernel to every grid point inside the task that reads it; the
-    per-point sums are aggregated map-side, so the work is spread over all
-    tasks and only ``grid`` partial sums per task are shuffled.  No rows when
+    ``bins``-bin histogram: ``density * n * (max - min) / bins``.  No rows when
     fewer than two values or zero spread.
 
-    With ``prebin`` the values are first counted into ``prebin`` equal-width
-    bins over ``[min, max]`` (a map-side aggregate) and each bin adds its count
-    times the kernel at its centre: the work is then ``prebin * grid`` whatever
-    the number of rows, at an error bounded by the bin width relative to the
-    bandwidth.  The default evaluates every value exactly.
+    The work per value does not depend on the grid.  With ``t`` and ``s`` the distances of a
+    point and of a value from the centre of the value's bin, the kernel is
+    ``exp(-t^2) * exp(-s^2) * exp(2ts)``.  The last factor is a short power series, so one
+    aggregate sums the powers of ``s`` per bin, and the curve is computed from the bins.
     """
     vals = df.select(clean_double(df, value).alias("_v")).filter(F.col("_v").isNotNull())
     stats = vals.agg(
@@ -135,24 +133,27 @@ def density_curve(
     if n is None or n < 2 or s is None or s == 0 or (isinstance(s, float) and math.isnan(s)):
         return spark.createDataFrame([], schema)
     h = s * n ** (-0.2)
-    step = (mx - mn) / (grid - 1)
-    point = F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point")
-    if prebin:
-        width = (mx - mn) / prebin
-        idx = F.least(F.floor((F.col("_v") - F.lit(mn)) / F.lit(width)), F.lit(prebin - 1))
-        centres = vals.groupBy(idx.alias("_b")).agg(F.count(F.lit(1)).alias("_w"))
-        points = centres.select((F.lit(mn) + (F.col("_b") + 0.5) * F.lit(width)).alias("_v"), "_w")
-    else:
-        points = vals.select("_v", F.lit(1).alias("_w"))
-    expanded = points.select("_v", "_w", point)
-    x = F.when(F.col("point") == grid - 1, F.lit(mx)).otherwise(F.lit(mn) + F.col("point") * F.lit(step))
-    kern = F.col("_w") * F.exp(-F.pow(x - F.col("_v"), 2) / F.lit(2 * h * h))
-    sums = expanded.groupBy("point").agg(F.sum(kern).alias("_k"))
-    norm = n * h * math.sqrt(2 * math.pi)
-    dens = F.col("_k") / F.lit(norm)
-    return sums.select(
+    unit, step = math.sqrt(2) * h, (mx - mn) / (grid - 1)
+    centre = F.lit(mn) + (F.col("_b") + 0.5) * (2 * REACH * unit)
+    placed = vals.withColumn("_b", F.floor((F.col("_v") - mn) / (2 * REACH * unit)))
+    placed = placed.select("_b", ((F.col("_v") - centre) / unit).alias("_s")).withColumn("_p0", F.exp(-F.col("_s") * F.col("_s")))
+    for k in range(1, TERMS):
+        placed = placed.withColumn(f"_p{k}", F.col("_p0") * F.pow("_s", F.lit(k)))
+    sums = placed.groupBy("_b").agg(*[(F.sum(f"_p{k}") * (2.0**k / math.factorial(k))).alias(f"_a{k}") for k in range(TERMS)])
+    # Beyond seven units a kernel is less than 1e-21.
+    first, last = ((centre + side * 7 * unit - mn) / step for side in (-1, 1))
+    first, last = F.greatest(F.lit(0), F.ceil(first)), F.least(F.lit(grid - 1), F.floor(last))
+    near = sums.withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last))))
+    near = near.withColumn("_t", (F.lit(mn) + F.col("point") * step - centre) / unit)
+    series = F.col(f"_a{TERMS - 1}")
+    for k in reversed(range(TERMS - 1)):
+        series = series * F.col("_t") + F.col(f"_a{k}")
+    curve = near.groupBy("point").agg(F.sum(F.exp(-F.col("_t") * F.col("_t")) * series).alias("_k"))
+    points = spark.range(grid).select(F.col("id").alias("point")).join(F.broadcast(curve), "point", "left")
+    density = F.coalesce("_k", F.lit(0.0)) / (n * h * math.sqrt(2 * math.pi))
+    return points.select(
         F.col("point").cast("int").alias("point"),
         F.when(F.col("point") == grid - 1, F.lit(mx)).otherwise(F.lit(mn) + F.col("point") * F.lit(step)).alias("x"),
-        dens.alias("density"),
-        (dens * F.lit(n * (mx - mn) / bins)).alias("scaled_count"),
+        density.alias("density"),
+        (density * F.lit(n * (mx - mn) / bins)).alias("scaled_count"),
     )

@@ -58,10 +58,10 @@ def supported_cells(long: DataFrame, min_total: int, min_per_cat: int, top_k: in
     filtered); a category needs ``min_per_cat`` rows in its stratum; a stratum
     then needs at least two categories left.  With ``top_k`` only the ``top_k``
     largest categories of each stratum (ties by category) take part.  Returns
-    per kept cell its count ``n``, ``mean`` and population variance ``var``.
+    per kept cell its count ``n``, ``mean``, population variance ``var`` and range ``lo`` to ``hi``.
     """
     cells = long.groupBy("feature", "stratum", "category").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("var")
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("var"), F.min("y").alias("lo"), F.max("y").alias("hi")
     )
     per_stratum = Window.partitionBy("feature", "stratum")
     cells = cells.withColumn("_total", F.sum("n").over(per_stratum))
@@ -83,13 +83,15 @@ def _anova_from_cells(cells: DataFrame, medians: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("k_categories"),
         F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_grand"), 2)).alias("ssb"),
         F.sum(F.col("n") * F.col("var")).alias("ssw"),
+        (F.min("lo") < F.max("hi")).alias("_varies"),
         F.min(F.struct(F.col("median"), F.col("category"))).alias("_lo"),
         F.min(F.struct((-F.col("median")).alias("m"), F.col("category"))).alias("_hi"),
         (F.max("median") - F.min("median")).alias("median_range"),
     )
     sst = F.col("ssb") + F.col("ssw")
-    eta2 = F.when(sst == 0, F.lit(None).cast("double")).otherwise(F.col("ssb") / sst)
-    p = f_test_p_value(F.col("ssb"), F.col("ssw"), F.col("N_used"), F.col("k_categories"))
+    # Means of equal values differ by rounding, so a constant response is told by its range.
+    eta2 = F.when(F.col("_varies") & (sst > 0), F.col("ssb") / sst)
+    p = F.when(F.col("_varies"), f_test_p_value(F.col("ssb"), F.col("ssw"), F.col("N_used"), F.col("k_categories")))
     return agg.select(
         "feature",
         "stratum",

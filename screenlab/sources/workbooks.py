@@ -7,8 +7,8 @@ streamed with ``iterparse`` so that only one row is held at a time.
 
 Row 1 is the header; a blank header cell at 0-based position ``i`` (including
 one past the header's last cell when data rows are wider) is named
-``UNNAMED_i``.  Every later non-empty row is one output row and missing cells
-are null.  A column whose cells are all numbers is read as double, otherwise
+``UNNAMED_i``.  Every later row up to the last one with a cell is one output row, empty
+rows between included, and missing cells are null.  A column whose cells are all numbers is read as double, otherwise
 as text.  The types are settled by a first, light job that reads only the
 header and the cell kinds; the second job produces the rows.
 """
@@ -70,7 +70,9 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
 
 def iter_sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[dict[int, tuple[str, object]]]:
     """Rows of a sheet as ``{column index: (kind, value)}``; kind is ``'n'`` for
-    numbers (value: the number's text) or ``'s'`` for text."""
+    numbers (value: the number's text) or ``'s'`` for text.  Empty rows come as well, written
+    or left out, but for those after the last cell."""
+    number = filled = 0
     with zf.open(part) as fh:
         for _, elem in ET.iterparse(fh, events=("end",)):
             if elem.tag != f"{_MAIN}row":
@@ -96,11 +98,16 @@ def iter_sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterat
                     cells[idx] = ("s", "TRUE" if v.text == "1" else "FALSE")
                 else:
                     cells[idx] = ("n", v.text)
+            number = int(elem.get("r") or number + 1)
             elem.clear()
-            yield cells
+            if cells:
+                yield from ({} for _ in range(number - filled - 1))
+                yield cells
+                filled = number
 
 
-def _select_sheet(zf: zipfile.ZipFile, shown: str, sheet: str | int | None) -> str:
+def _select_sheet(zf: zipfile.ZipFile, shown: str, sheet: str | int | None) -> str | None:
+    """The part of the first, numbered or named sheet; None if the workbook has none of that name."""
     sheets = sheet_names(zf)
     if not sheets:
         raise ValueError(f"workbook {shown} has no sheets")
@@ -108,10 +115,7 @@ def _select_sheet(zf: zipfile.ZipFile, shown: str, sheet: str | int | None) -> s
         return sheets[0][1]
     if isinstance(sheet, int):
         return sheets[sheet][1]
-    for name, part in sheets:
-        if name == sheet:
-            return part
-    raise ValueError(f"workbook {shown} has no sheet {sheet!r}; it has {[n for n, _ in sheets]}")
+    return dict(reversed(sheets)).get(sheet)
 
 
 def _header(cells: dict[int, tuple[str, object]], width: int) -> list[str]:
@@ -130,7 +134,8 @@ def _numbers(text: str) -> float:
 
 def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pattern: str | None = "*.xlsx") -> T.StructType:
     """Settle the output schema: header names and, per name, double when all
-    of its cells are numbers across every workbook, otherwise text."""
+    of its cells are numbers across every workbook, otherwise text.  A sheet name
+    that no workbook has fails."""
     given = paths
     schema = T.StructType(
         [
@@ -147,6 +152,9 @@ def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pat
                 shown = _strip_scheme(path, given)
                 with _open_archive(shown, content) as zf:
                     part = _select_sheet(zf, shown, sheet)
+                    if part is None:
+                        continue
+                    yield pd.DataFrame({"path": [shown], "position": [-1], "name": [None], "numeric": [None]})
                     rows = iter_sheet_rows(zf, part, _shared_strings(zf))
                     head = next(rows, {})
                     width = max(head) + 1 if head else 0
@@ -169,7 +177,9 @@ def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pat
 
     info = _binary_files(spark, paths, pattern).mapInPandas(kinds, schema)
     rows = info.groupBy("name").agg(F.min("position").alias("position"), F.min("numeric").alias("numeric")).collect()
-    rows = sorted(rows, key=lambda r: (r["position"], r["name"]))
+    if not rows and sheet is not None:
+        raise ValueError(f"no workbook of {paths} has a sheet {sheet!r}")
+    rows = sorted((r for r in rows if r["name"] is not None), key=lambda r: (r["position"], r["name"]))
     return T.StructType([T.StructField(r["name"], T.DoubleType() if r["numeric"] else T.StringType(), True) for r in rows])
 
 
@@ -184,11 +194,13 @@ def read_workbooks(
 
     Columns are matched by their header names, so workbooks may order them
     differently; a column that a workbook lacks is null in its rows, and a header
-    name that a sheet repeats fails the job.  Without ``schema`` a first job settles
-    the header and column types.  An unknown sheet name fails the job.
+    name that a sheet repeats fails the job.  A first job settles the header and column
+    types, unless ``schema`` gives them.  Workbooks without the named sheet add no rows; if
+    none has it, the job fails.
     """
-    if schema is None:
-        schema = workbook_schema(spark, paths, sheet, pattern)
+    if schema is None or isinstance(sheet, str):
+        found = workbook_schema(spark, paths, sheet, pattern)
+        schema = schema or found
     given = paths
     names = [f.name for f in schema.fields]
     is_double = [isinstance(f.dataType, (T.DoubleType, T.FloatType)) for f in schema.fields]
@@ -199,6 +211,8 @@ def read_workbooks(
                 shown = _strip_scheme(path, given)
                 with _open_archive(shown, content) as zf:
                     part = _select_sheet(zf, shown, sheet)
+                    if part is None:
+                        continue
                     it = iter_sheet_rows(zf, part, _shared_strings(zf))
                     head = next(it, {})
                     header = _header(head, max([len(names), *(i + 1 for i in head)]))
@@ -208,8 +222,6 @@ def read_workbooks(
                     wanted = [(place.get(name, -1), dbl) for name, dbl in zip(names, is_double)]
                     chunk = []
                     for cells in it:
-                        if not cells:
-                            continue
                         rec = []
                         for i, dbl in wanted:
                             cell = cells.get(i)
@@ -219,8 +231,6 @@ def read_workbooks(
                                 rec.append(_numbers(cell[1]))
                             else:
                                 rec.append(str(cell[1]))
-                        if all(v is None for v in rec):
-                            continue
                         chunk.append(rec)
                         if len(chunk) >= 10_000:
                             yield pd.DataFrame(chunk, columns=names, dtype=object)

@@ -63,9 +63,10 @@ def test_missingness_correlation_against_numpy(spark):
     assert len(got) == 16
 
 
-def test_prebinned_density_is_close_to_exact(spark):
-    rng = random.Random(8)
-    df = spark.createDataFrame([(rng.gauss(0, 1),) for _ in range(5000)], "x double")
-    exact = [r["density"] for r in distributions.density_curve(df, "x").orderBy("point").collect()]
-    binned = [r["density"] for r in distributions.density_curve(df, "x", prebin=4096).orderBy("point").collect()]
-    assert np.allclose(binned, exact, rtol=1e-3, atol=1e-6)
+def test_density_of_separate_groups(spark):
+    values = [float(v) for v in [0, 0.01, 0.02] * 5000 + [1000]]
+    found = distributions.density_curve(spark.createDataFrame([(v,) for v in values], "x double"), "x").orderBy("point").collect()
+    h = np.std(values, ddof=1) * len(values) ** -0.2
+    grid = np.linspace(0, 1000, 200)
+    exact = np.exp(-((grid[:, None] - values) ** 2) / (2 * h * h)).sum(1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert len(found) == 200 and np.allclose([r["density"] for r in found], exact, rtol=1e-9, atol=1e-15)

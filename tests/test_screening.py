@@ -41,6 +41,12 @@ def test_degenerate_strata(spark):
     assert out["D"]["eta2"] == pytest.approx(1.0) and out["D"]["p_value"] == 0.0
 
 
+def test_constant_response_explains_nothing(spark):
+    rows = [("S", c, 0.1) for c, n in (("a", 60), ("b", 75), ("c", 91)) for _ in range(n)]
+    r = screening.stratified_anova(_long(spark, rows).repartition(7), "s", "f", "y", 1, 1).collect()[0]
+    assert (r["N_used"], r["eta2"], r["p_value"], r["median_range"]) == (226, None, None, 0.0)
+
+
 def test_ties_go_to_the_first_category(spark):
     rows = [("T", c, v) for c in ("b", "a") for v in (1.0, 2.0, 3.0)] + [("T", "c", 9.0)] * 3
     r = screening.stratified_anova(_long(spark, rows), "s", "f", "y", 1, 1).collect()[0]

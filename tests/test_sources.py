@@ -148,13 +148,26 @@ def test_workbook_sheets(spark):
         ("flag", "string"),
     ]
     assert sorted(first.collect(), key=str) == sorted(
-        [("line one", 1001.0, "Y"), ("line two", None, "N"), ("line one", 7.5, None)], key=str
+        [("line one", 1001.0, "Y"), ("line two", None, "N"), (None, None, None), ("line one", 7.5, None)], key=str
     )
     decode = read_workbooks(spark, folder, "Decode")
     assert decode.columns == ["code", "UNNAMED_1"]
     assert [tuple(r) for r in decode.collect()] == [("BRCA", "Breast")]
-    with pytest.raises(Exception, match="no sheet"):
-        read_workbooks(spark, folder, "Missing").collect()
+    with pytest.raises(ValueError, match="no workbook .* has a sheet"):
+        read_workbooks(spark, folder, "Missing")
+
+
+def test_workbooks_without_the_named_sheet_add_no_rows(spark):
+    folder = tempfile.mkdtemp(prefix="xlsx-some-")
+    write_test_workbook(os.path.join(folder, "lines.xlsx"))
+    _one_sheet_workbook(os.path.join(folder, "other.xlsx"), [["code"], ["c1"]])
+    assert [tuple(r) for r in read_workbooks(spark, folder, "Decode").collect()] == [("BRCA", "Breast")]
+
+
+def test_empty_rows_before_the_last_cell_stay(spark):
+    folder = tempfile.mkdtemp(prefix="xlsx-gaps-")
+    _one_sheet_workbook(os.path.join(folder, "a.xlsx"), [["x"], [], ["one"], [], [], ["two"], [], []])
+    assert sorted((r["x"] for r in read_workbooks(spark, folder).collect()), key=str) == [None, None, None, "one", "two"]
 
 
 def _one_sheet_workbook(path: str, rows: list[list[str]]) -> None:
