@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from screenlab.llm import blocks
-from screenlab.llm.repeated_text import LENGTH, _ask, _send, repetition_report
+from screenlab.llm import repeated_text
+from screenlab.llm.repeated_text import LENGTH, _ask, _send, repetition_report, sorted_strings
 
 
 def plain(rows):
@@ -46,6 +48,9 @@ def made_up(seed):
 @pytest.mark.parametrize("size", [blocks.BLOCK_BYTES, 2000])
 def test_removed_strings_match_plain_search(documents, monkeypatch, size):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", size)
+    if size == 2000:  # several pieces for a text, and splitters for so few of them
+        monkeypatch.setattr(repeated_text, "_RUN", 90)
+        monkeypatch.setattr(repeated_text, "SAMPLED", (1, 2))
     rows = made_up(size)
     assert {tuple(r) for r in repetition_report(documents(rows)).collect()} == plain(rows)
 
@@ -59,10 +64,19 @@ def test_empty_table_and_repeated_rows(documents):
 
 def test_a_passage_in_many_documents_is_sent_once_per_block():
     passage = "".join(random.Random(1).choices("abcdefgh ", k=400))
-    sizes = []
+    sent = []
     for n in (2, 200):
         texts = pa.table({"doc_id": pa.array(range(n), pa.int64()), "text": [passage] * n})
         shared = _ask(1)((pa.scalar(0),), texts)
-        sent = _send(1)((pa.scalar(0),), texts, shared)
-        sizes.append(len(sent.column("many")[0].as_py()))
-    assert sizes == [400 - LENGTH + 1] * 2
+        sent.append(_send(np.empty(0, "S20"))((pa.scalar(0),), texts, shared).to_pylist())
+    assert sent[0] == sent[1] and len(sent[0]) == 1
+
+
+def test_strings_are_sorted_by_all_their_bytes():
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("ab", k=3)) * 30 for _ in range(20)] + ["x" * 80] * 3
+    data = "".join(texts).encode()
+    at, new = sorted_strings(np.frombuffer(data, np.uint8), np.arange(len(data) - LENGTH + 1))
+    strings = [data[i : i + LENGTH] for i in at]
+    assert strings == sorted(strings) and sorted(at.tolist()) == list(range(len(at)))
+    assert new.tolist() == [i == 0 or strings[i] != strings[i - 1] for i in range(len(at))]
