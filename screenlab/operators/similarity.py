@@ -39,6 +39,33 @@ def _pair_sums(table: pa.Table) -> pa.Table:
     return pa.table([a[first], b[second], *(s[first, second] for s in sums)], names=["a", "b", *SUMS])
 
 
+def pair_sums(profiles: DataFrame, known: int, subjects: int = SUBJECTS, units: int = UNITS) -> DataFrame:
+    """Sums over shared units for every two of the ``known`` subjects that have any.
+
+    ``profiles`` has (subject, unit, value, mark) with one row per subject and unit.  Per pair
+    ``subject_a`` < ``subject_b``: the number of units ``n``, sums of the values ``x`` and ``y``, of
+    their squares and product, and of the marks ``u`` and ``v`` and their squares.
+    """
+    blocks = 1 + known // subjects
+    unit_blocks = 1 + profiles.agg(F.approx_count_distinct("unit")).first()[0] // units
+    dealt = profiles.select(
+        "subject",
+        "unit",
+        "value",
+        "mark",
+        F.pmod(F.xxhash64("subject"), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("unit"), F.lit(unit_blocks)).alias("k"),
+        F.explode(F.sequence(F.lit(0), F.lit(int(blocks) - 1))).alias("with"),
+    )
+    dealt = dealt.withColumns({"i": F.least("block", "with"), "j": F.greatest("block", "with")}).drop("with")
+    sums = dealt.groupBy("k", "i", "j").applyInArrow(_pair_sums, "a long, b long, " + ", ".join(f"{c} double" for c in SUMS))
+    ordered = F.col("a") < F.col("b")
+    turn = {"x": "y", "xx": "yy", "u": "v", "uu": "vv"}
+    turn |= {b: a for a, b in turn.items()}
+    sums = sums.select(F.least("a", "b").alias("subject_a"), F.greatest("a", "b").alias("subject_b"), *[F.when(ordered, F.col(c)).otherwise(F.col(turn.get(c, c))).alias(c) for c in SUMS])
+    return sums.groupBy("subject_a", "subject_b").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
 def profile_correlations(df: DataFrame, subject: str, unit: str, target: str, min_shared: int = 3, subjects: int = SUBJECTS, units: int = UNITS) -> DataFrame:
     """One row per pair of subjects (whole-number ids) that share at least ``min_shared`` units.
 
@@ -54,25 +81,10 @@ def profile_correlations(df: DataFrame, subject: str, unit: str, target: str, mi
     profiles = materialize(unit_means(rows, target, [subject, unit]).select(col(subject).cast("long").alias("subject"), col(unit).cast("long").alias("unit"), "value"))
     centres = materialize(profiles.groupBy("subject").agg(exact_mean(F.col("value")).alias("centre")))
     known = centres.count()
-    blocks = 1 + known // subjects
-    unit_blocks = 1 + profiles.agg(F.approx_count_distinct("unit")).first()[0] // units
-    own = F.pmod(F.xxhash64("subject"), F.lit(blocks)).cast("int")
-    dealt = profiles.join(broadcast_if_small(centres, known), "subject").select(
-        "subject",
-        "unit",
-        (F.col("value") - F.col("centre")).alias("value"),
-        F.pmod(F.xxhash64("value"), F.lit(1024)).alias("mark"),
-        own.alias("block"),
-        F.pmod(F.xxhash64("unit"), F.lit(unit_blocks)).alias("k"),
-        F.explode(F.sequence(F.lit(0), F.lit(int(blocks) - 1))).alias("with"),
+    centred = profiles.join(broadcast_if_small(centres, known), "subject").select(
+        "subject", "unit", (F.col("value") - F.col("centre")).alias("value"), F.pmod(F.xxhash64("value"), F.lit(1024)).alias("mark")
     )
-    dealt = dealt.withColumns({"i": F.least("block", "with"), "j": F.greatest("block", "with")}).drop("with")
-    sums = dealt.groupBy("k", "i", "j").applyInArrow(_pair_sums, "a long, b long, " + ", ".join(f"{c} double" for c in SUMS))
-    pairs = sums.select(F.least("a", "b").alias("subject_a"), F.greatest("a", "b").alias("subject_b"), (F.col("a") < F.col("b")).alias("kept"), *SUMS)
-    turn = {"x": "y", "xx": "yy", "u": "v", "uu": "vv"}
-    turn |= {b: a for a, b in turn.items()}
-    pairs = pairs.select("subject_a", "subject_b", *[F.when(F.col("kept"), F.col(c)).otherwise(F.col(turn.get(c, c))).alias(c) for c in SUMS])
-    pairs = pairs.groupBy("subject_a", "subject_b").agg(*[F.sum(c).alias(c) for c in SUMS]).filter(F.col("n") >= min_shared)
+    pairs = pair_sums(centred, known, subjects, units).filter(F.col("n") >= min_shared)
     n = F.col("n")
     sxx, syy = (n * F.col(q) - F.col(s) * F.col(s) for s, q in (("x", "xx"), ("y", "yy")))
     flat = lambda spread, s, q, squares: (n * F.col(q) == F.col(s) * F.col(s)) & (spread <= 1e-9 * n * F.col(squares))

@@ -12,17 +12,20 @@ cell-line sheet), ``tissue_decode`` (cancer-type code sheet) and ``compounds``.
 
 from __future__ import annotations
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlab.functions.columns import col
-from screenlab.operators import comparisons, distributions, features, filters, joins, profile, projections, quantiles, screening, similarity
-from screenlab.session import checkpoint_dir
+from screenlab.operators import additive, annotations, censored, comparisons, distributions, effects, features, filters, joins, profile, projections, quantiles, screening, similarity
+from screenlab.session import checkpoint_dir, materialize
 from screenlab.sources.tables import load_table, table_path, with_file_order
 from screenlab.streaming.intake import take_in_results
 
+log = logging.getLogger(__name__)
+
 #: The response: natural log of the concentration that halves growth.
 TARGET = "LN_IC50"
 #: The stratum of within-type comparisons: the cancer-type code.
@@ -618,3 +621,65 @@ def screen_intake(spark: SparkSession, folder: str) -> DataFrame:
     for query in take_in_results(arrivals, TARGET, f"{out}/accepted", f"{out}/quarantine", f"{out}/progress"):
         query.awaitTermination()
     return spark.read.schema(schema).parquet(f"{out}/accepted")
+
+
+def specific_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean response per cell line and compound beyond the line's sensitivity and the compound's potency."""
+    return additive.specific_responses(_mean_responses(_raw(spark, folder)), SCREEN_KEY, "DRUG_ID", "mean_response")
+
+
+def untested_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted response of every cell line to the compounds it was never tested with.
+
+    Where the annotated screen has measured such a pair, its mean stands beside the
+    prediction, and the error over these rows is logged.
+    """
+    found = additive.untested_pairs(_mean_responses(_raw(spark, folder)), SCREEN_KEY, "DRUG_ID", "mean_response")
+    measured = _mean_responses(_wide(spark, folder)).select(SCREEN_KEY, "DRUG_ID", F.col("mean_response").alias("measured"))
+    found = materialize(found.join(measured, [SCREEN_KEY, "DRUG_ID"], "left"))
+    log.info("untested_responses: %s", effects.error_metrics(found.filter("measured is not null"), "measured").first().asDict())
+    return found
+
+
+def _mean_responses(screen: DataFrame) -> DataFrame:
+    rows = filters.drop_missing(screen, [SCREEN_KEY, "DRUG_ID", TARGET])
+    return rows.groupBy(SCREEN_KEY, "DRUG_ID").agg(F.count(F.lit(1)).alias("n_rows"), comparisons.exact_mean(F.col(TARGET)).alias("mean_response"))
+
+
+def censored_potency(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical response per compound that doesn't trust values beyond the tested concentrations."""
+    return censored.censored_responses(_raw(spark, folder), "DRUG_ID", TARGET, "MIN_CONC", "MAX_CONC")
+
+
+# -------------------------------------------------------------- annotations
+
+#: Columns of the annotated screen that come from the cell-line sheet, and their names there.
+LINE_COLUMNS = {c: c for c in ("TISSUE_DESCRIPTOR_1", "TISSUE_DESCRIPTOR_2", "CANCER_TYPE", "MSI_STATUS", "SCREEN_MEDIUM", "GROWTH_PROPERTIES")} | {
+    "CNA": "COPY_NUMBER_ALTERATIONS_CNA",
+    "GENE_EXPRESSION": "GENE_EXPRESSION",
+    "METHYLATION": "METHYLATION",
+}
+
+
+def annotated_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """The annotated screen built anew from the raw screen and both sheets.
+
+    Logs the rows that each rule drops and leaves, and how many cell lines and compounds their
+    sheet lacks; `annotations.absent_keys` lists them.
+    """
+    kept, rules = annotations.latest_results(_raw(spark, folder), "NLME_CURVE_ID", "NLME_RESULT_ID", TARGET)
+    kept = kept.select("COSMIC_ID", "CELL_LINE_NAME", "TCGA_DESC", "DRUG_ID", "DRUG_NAME", "LN_IC50", "AUC", "Z_SCORE")
+    lines = projections.standardize_key(load_table(spark, folder, "cell_lines"), SHEET_KEY)
+    unknown = {c: "UNKNOWN" for c in LINE_COLUMNS if c != "CANCER_TYPE"}
+    wide = annotations.with_sheet(kept, lines, SCREEN_KEY, SHEET_KEY, LINE_COLUMNS, unknown)
+    wide = annotations.with_sheet(wide, load_table(spark, folder, "compounds"), "DRUG_ID", "DRUG_ID", {c: c for c in ("TARGET", "TARGET_PATHWAY")})
+    wide = materialize(wide)
+    absent = annotations.absent_keys(wide, [SCREEN_KEY, "DRUG_ID"]).groupBy("key").agg(F.count(F.lit(1)).alias("absent"), F.sum("rows").alias("rows"))
+    for row in [*rules.collect(), *absent.collect()]:
+        log.info("annotated_screen: %s", row.asDict())
+    return wide.drop(f"_{SCREEN_KEY}_known", "_DRUG_ID_known")
+
+
+def repair_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """The annotated screen with unknown annotations filled from the same cell line and spellings unified."""
+    return annotations.repair_annotations(_wide(spark, folder), load_table(spark, folder, "cell_lines"), SCREEN_KEY, SHEET_KEY, ANNOTATION_FEATURES)
