@@ -554,6 +554,16 @@ def response_model(spark: SparkSession, folder: str) -> DataFrame:
     return result.log_reports("response_model").select(*ENCODED_FEATURES, TARGET, "prediction")
 
 
+def feature_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each annotation improves predictions for cell lines that the model never saw."""
+    from screenlab.plans import pipelines
+
+    wide = _wide(spark, folder)
+    kept = pipelines.apply_rules(wide, pipelines.cleaning_rules(wide, STRATUM, ANNOTATION_FEATURES))
+    kept = projections.fill_category(filters.require_not_missing(kept, TARGET), ["DRUG_ID", STRATUM, *ANNOTATION_FEATURES], "UNKNOWN")
+    return effects.feature_gains(kept, F.pmod(SCREEN_KEY, F.lit(5)), ["DRUG_ID", STRATUM], ANNOTATION_FEATURES, TARGET)
+
+
 # ------------------------------------------------------------ curve hygiene
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from screenlab.operators import effects
 from screenlab.plans import pipelines
@@ -38,3 +39,28 @@ def test_held_out_rows_of_small_tables(spark, n):
     result = pipelines.response_model(spark.createDataFrame(rows, "s string, f string, y double"), "s", ["f"], ["s", "f"], "y")
     found = result.data.collect()
     assert len(found) == -(-n // 5) and all(r["prediction"] == (2.0 if n > 1 else 0.0) for r in found)
+
+
+def test_gains_match_models_fitted_without_each_group(spark):
+    rng = random.Random(2)
+    rows = [(g, rng.choice("ab"), rng.choice("xyz") if g else "only", rng.choice("pq")) for g in range(3) for _ in range(40)]
+    rows = [(g, a, x, p, 100 + (a == "a") + 2 * (x == "y") + rng.gauss(0, 1)) for g, a, x, p in rows]
+    schema = "g long, a string, x string, p string, y double"
+    found = effects.feature_gains(spark.createDataFrame(rows, schema), F.col("g"), ["a"], ["x", "p"], "y").collect()
+    y = np.array([r[4] for r in rows])
+    expected = []
+    for name, used in (("base", [1]), ("x", [1, 2]), ("p", [1, 3]), ("all", [1, 2, 3])):
+        columns = sorted({(i, r[i]) for r in rows for i in used})
+        x = np.array([[1.0] + [float(r[i] == c) for i, c in columns] for r in rows])
+        errors = []
+        for g in range(3):
+            out = np.array([r[0] == g for r in rows])
+            fitted = np.linalg.solve(x[~out].T @ x[~out] + np.diag([0.0] + [1.0] * len(columns)), x[~out].T @ y[~out])
+            errors += (y[out] - x[out] @ fitted).tolist()
+        expected.append((name, 120, np.sqrt(np.mean(np.square(errors))), 1 - np.square(errors).sum() / np.square(y - y.mean()).sum()))
+    assert [r[0] for r in found] == [e[0] for e in expected]
+    assert [tuple(r)[1:] for r in found] == [pytest.approx(e[1:]) for e in expected]
+    one = effects.feature_gains(spark.createDataFrame(rows[:5], schema), F.col("g"), ["a"], [], "y").collect()
+    assert [tuple(r) for r in one] == [("base", 5, None, None), ("all", 5, None, None)]
+    none = effects.feature_gains(spark.createDataFrame([], schema), F.col("g"), ["a"], [], "y").collect()
+    assert tuple(none[0]) == ("base", 0, None, None)
