@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import pandas as pd
@@ -39,6 +40,7 @@ _MAYBE = {
 }
 _IDENTIFIER = re.compile(r"""(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.I | re.A)
 _VALUE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+_ADDRESS = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""")
 _ENDPOINT = re.compile(r"[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+(?::[0-9]+)?")
 _BLANK_LINE = re.compile(r"\n[\x20\t\r]*\n")
 
@@ -56,8 +58,17 @@ def _random_looking(value: str) -> bool:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) >= MIN_ENTROPY
 
 
-def _overlaps(start: int, stop: int, spans: list[Span]) -> bool:
-    return any(start < b and a < stop for a, b, _ in spans)
+def _outside(spans: list[Span], taken: list[tuple[int, int]]) -> list[Span]:
+    """The spans that touch none of the taken intervals, which may overlap each other."""
+    starts, stops = [], []
+    for start, stop in sorted(taken):
+        if stops and start <= stops[-1]:
+            stops[-1] = max(stops[-1], stop)
+        else:
+            starts.append(start)
+            stops.append(stop)
+    # Of the joined intervals that begin before a span's end, the last reaches furthest.
+    return [x for x in spans if not (i := bisect_left(starts, x[1])) or stops[i - 1] <= x[0]]
 
 
 def base_spans(text: str, kinds: tuple[str, ...] = BASE_KINDS) -> list[Span]:
@@ -75,11 +86,13 @@ def linked_spans(text: str, known: list[Span]) -> list[Span]:
     Parts and scopes are intervals of the text, both in order, so one sweep joins
     them.  An identifier needs a secret beside it, a random-looking value needs an
     identifier, and an endpoint needs both.  An access key id counts as an
-    identifier and an assignment or hexadecimal run as a secret.
+    identifier and an assignment or hexadecimal run as a secret.  The path of an address is
+    no random-looking value.
     """
-    weak = [(*m.span(1), IDENTIFIER) for m in _IDENTIFIER.finditer(text)]
-    weak += [(*m.span(), VALUE) for m in _VALUE.finditer(text) if _random_looking(m.group())]
-    weak = [x for x in weak if not _overlaps(x[0], x[1], known)]
+    weak = [(*m.span(), VALUE) for m in _VALUE.finditer(text) if _random_looking(m.group())]
+    weak = _outside(weak, [m.span() for m in _ADDRESS.finditer(text)]) if weak else weak
+    weak += [(*m.span(1), IDENTIFIER) for m in _IDENTIFIER.finditer(text)]
+    weak = _outside(weak, [x[:2] for x in known])
     weak += [(*m.span(), ENDPOINT) for m in _ENDPOINT.finditer(text)]
     parts = sorted([*known, *weak])
     ends = [m.start() for m in _BLANK_LINE.finditer(text)] + [len(text)]

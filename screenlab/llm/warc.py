@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.1"
+READABLE = (b"WARC/1.0", VERSION)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_DATE = "1970-01-01T00:00:00Z"
 #: Bytes read from an archive and decompressed at a time.
@@ -81,18 +82,23 @@ def _fields(stream: io.BufferedReader) -> dict[str, str]:
     while (line := stream.readline()) not in (b"\r\n", b"\n"):
         if not line:
             raise ValueError("header without an end")
-        name, _, value = line.decode().partition(":")
+        name, _, value = line.decode(errors="replace").partition(":")
         fields[name.strip().lower()] = value.strip()
     return fields
 
 
 def _digest_checked(data: bytes, said: str | None, what: str) -> None:
-    if said and said != f"sha1:{payload_digest(data)}":
+    if said and said.lower().startswith("sha1:") and said[5:].upper() != payload_digest(data):
         raise ValueError(f"{what} does not have its digest {said}")
 
 
 def read_archive(stream: io.BufferedReader) -> Iterator[dict]:
-    """Records of one archive in order, framed by their Content-Length and with digests verified."""
+    """Records of one archive in order, framed by their Content-Length and with SHA-1 digests verified.
+
+    The payload of an HTTP response is what follows its headers; other records, such as
+    `warcinfo`, `metadata` or `request`, are their own payload.  A record may lack any field
+    but its type, id and length.
+    """
     while True:
         while stream.peek(1)[:1] == b"\0":  # padding between members is allowed
             stream.read(1)
@@ -100,7 +106,7 @@ def read_archive(stream: io.BufferedReader) -> Iterator[dict]:
             return
         member = _Member(stream)
         record = io.BufferedReader(member, STEP)
-        if record.readline().rstrip() != VERSION:
+        if record.readline().rstrip() not in READABLE:
             raise ValueError("not a WARC record")
         fields = _fields(record)
         length = int(fields["content-length"])
@@ -109,19 +115,24 @@ def read_archive(stream: io.BufferedReader) -> Iterator[dict]:
             raise ValueError(f"record {fields['warc-record-id']} does not have its length {length}")
         stream.seek(-len(member.inflate.unused_data), io.SEEK_CUR)
         _digest_checked(block, fields.get("warc-block-digest"), "block")
-        http = io.BufferedReader(io.BytesIO(block))
-        http.readline()
-        size = int(_fields(http).get("content-length", 0))
-        revisit = fields["warc-type"] == "revisit"
-        payload = None if revisit else http.read()
-        if not revisit:
+        kind, payload, size = fields["warc-type"], block, None
+        if kind in ("response", "revisit") and fields.get("content-type", "application/http").startswith("application/http"):
+            http = io.BufferedReader(io.BytesIO(block))
+            http.readline()
+            size = _fields(http).get("content-length") if block else None
+            payload = http.read()
+        if kind == "revisit":
+            payload, size = None, int(size) if size and size.isdigit() else None
+        else:
+            size = len(payload)
             _digest_checked(payload, fields.get("warc-payload-digest"), "payload")
+        refers_to, digest = fields.get("warc-refers-to"), fields.get("warc-payload-digest")
         yield {
-            "record_type": fields["warc-type"],
+            "record_type": kind,
             "record_id": fields["warc-record-id"].strip("<>"),
-            "refers_to": fields["warc-refers-to"].strip("<>") if revisit else None,
+            "refers_to": refers_to and refers_to.strip("<>"),
             "target_uri": fields.get("warc-target-uri"),
-            "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+            "payload_digest": digest and digest.removeprefix("sha1:"),
             "payload_bytes": size,
             "payload": payload,
         }
@@ -168,7 +179,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     """All records of the archives in a folder, with the columns of `RECORD`.
 
     payload_bytes and payload_digest describe the full payload also for revisits, whose
-    payload is null.  A damaged record fails the job.  A task reads archives of
+    payload is null; they are null where the archive does not say.  A damaged record fails the job.  A task reads archives of
     ``spark.sql.files.maxPartitionBytes`` together, or one that is larger.
     """
     files = spark.read.format("binaryFile").load(path).select("content")

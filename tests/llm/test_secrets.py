@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
-from screenlab.llm.secrets import find_secrets, secret_report
+from screenlab.llm.secrets import _outside, find_secrets, secret_report
 
 KEY = "AKIA" + "ABCDEFGH12345678"
 VALUE = "aB3dE5gH7jK9mN1pQ2rS4tU6vW8xY0zA"
@@ -58,3 +59,16 @@ def test_other_columns_rows_and_empty_tables(spark, documents):
     out = find_secrets(docs)
     assert out.columns == docs.columns and out.count() == 2
     assert find_secrets(documents([]).limit(0)).count() == 0
+
+
+def test_the_path_of_an_address_is_no_secret(documents):
+    page = "https://example.org/Articles/2020/Some-Long-Title-Here"
+    found = spans(documents([f"login: bob\n{page}", f"login: bob\n{page} {VALUE}"]))
+    assert found[0] == "" and [x.split(":")[0] for x in found[1].split(",")] == ["identifier", "endpoint", "value"]
+
+
+def test_touching_spans_are_told_apart_in_one_sweep():
+    rng = random.Random(1)
+    cut = lambda n: [(a, a + rng.randrange(1, 9)) for a in (rng.randrange(400) for _ in range(n))]
+    taken, asked = cut(40), [(*x, "value") for x in cut(200)]
+    assert _outside(asked, taken) == [x for x in asked if all(b <= x[0] or x[1] <= a for a, b in taken)]

@@ -50,3 +50,25 @@ def test_damage_is_noticed():
         read(gzip.compress(gzip.decompress(record_member("urn:a", None, b"payload")).replace(b"payload\r\n\r\n", b"paylaod\r\n\r\n")))
     with pytest.raises((EOFError, ValueError)):
         read(good[:-30])
+
+
+def test_archives_of_other_writers():
+    """Records made up after those of public crawls: an older version, several types, few fields."""
+
+    def member(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", f"Content-Length: {len(block)}", *fields]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\nno colon\r\n\r\n<p>"
+    data = [
+        member("warcinfo", b"software: made up\r\n", "Content-Type: application/warc-fields"),
+        member("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request", "WARC-Target-URI: http://h/"),
+        member("response", http, "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{payload_digest(b'<p>')}"),
+        member("metadata", b"", "WARC-Refers-To: <urn:response>", "WARC-Block-Digest: md5:unchecked"),
+        member("revisit", b"", "WARC-Profile: p"),
+    ]
+    found = {r["record_type"]: r for r in read_archive(io.BufferedReader(io.BytesIO(b"".join(data))))}
+    assert list(found) == ["warcinfo", "request", "response", "metadata", "revisit"]
+    assert (found["response"]["payload"], found["response"]["payload_bytes"]) == (b"<p>", 3)
+    assert found["warcinfo"]["payload"].startswith(b"software") and found["request"]["target_uri"] == "http://h/"
+    assert found["metadata"]["refers_to"] == "urn:response" and found["revisit"]["payload"] is found["revisit"]["payload_bytes"] is None
