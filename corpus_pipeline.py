@@ -3,6 +3,9 @@
 Each stage is a function of (spark, docs, folder) and returns the documents it keeps, so
 stages can be run, inspected and repeated one at a time.  The last one adds the column
 `tokens`; all others return the columns of `documents`.
+
+A null text counts as empty and is rejected by the quality rules.  Rows that repeat a doc_id
+stay or go together where whole documents are dropped.  Other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -30,13 +33,23 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut later copies of repeated runs of lines out of the texts."""
-    return remove_copied_runs(docs, name="_removed").drop("_removed").withColumn("n_chars", F.length("text").cast("long"))
+    """Cut later copies of repeated runs of lines out of the texts; documents left without a word go."""
+    cut = remove_copied_runs(docs, name="_removed")
+    cut = cut.filter((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Texts are compared as they are and, where lines were cut out of them, also as they were
+    before: what is left of a copy is no longer similar to its original.
+    """
+    sizes = docs.select("doc_id", F.length("text").alias("_now"))
+    before = load_table(spark, folder, "documents").select("doc_id", "text")
+    cut = before.select("doc_id", F.length("text").alias("_before")).join(sizes, "doc_id").filter("_now < _before").select("doc_id")
+    texts = docs.select("doc_id", "text").unionByName(before.join(cut, "doc_id", "left_semi"))
+    copies = duplicate_groups(texts).filter("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
