@@ -34,8 +34,9 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut later copies of repeated runs of lines out of the texts; documents left without a word go."""
-    cut = remove_copied_runs(docs, name="_removed")
-    cut = cut.filter((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    # Spark does not copy a filter below row numbers, with the cutting that its columns come from.
+    cut = remove_copied_runs(docs, name="_removed").withColumn("_row", F.monotonically_increasing_id())
+    cut = cut.filter(((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")) & (F.col("_row") >= 0))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
