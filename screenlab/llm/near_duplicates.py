@@ -14,7 +14,10 @@ threshold.  The work goes from cheap and wide to exact and narrow:
     keeps a number of edges linear in the group and separates texts that merely
     share a passage.
 4.  Inside each gathered cluster the similarity is computed on the full sets, in blocks
-    of bounded size, and the links found give the final groups.
+    of bounded size, and the links found give the final groups.  Every block of a large cluster
+    also gets one set from each of up to `PIVOTS` blocks, which join groups across
+    blocks.  Only sets that are still outside the cluster's main group are then compared with all
+    other blocks, so a large group of near copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -23,12 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlab.llm.components import components, joined
 from screenlab.llm.words import mix, shingles, word_runs
-from screenlab.session import materialize
+from screenlab.session import broadcast_if_small, materialize
 
 CHUNKS, CHUNK = 16, 7
 SIGNATURE = CHUNKS * CHUNK
@@ -38,6 +41,8 @@ SIGNATURE = CHUNKS * CHUNK
 CLOSE, NEAR = 0.72, 0.38
 #: Shingles of one block of a cluster.
 BLOCK = 500_000
+#: Sets that all blocks of a cluster are compared with first.
+PIVOTS = 16
 
 _MULTIPLIERS = (mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -162,18 +167,69 @@ def _links_within(threshold: float):
 def _sets(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, clusters, blocks = (batch.column(c) for c in ("doc_id", "cluster", "blocks"))
+            kept = [batch.column(c) for c in ("doc_id", "cluster", "cells")]
             for words in word_runs(batch.column("text").to_pylist()):
                 hashes, bounds = shingles(words, size)
-                n = len(bounds) - 1
-                yield pa.record_batch(
-                    [*(c.slice(words.first, n) for c in (ids, clusters, blocks)), pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
-                    names=["doc_id", "cluster", "blocks", "hashes"],
-                )
+                sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+                yield pa.record_batch([*(c.slice(words.first, len(sets)) for c in kept), sets], names=["doc_id", "cluster", "cells", "hashes"])
 
     return cut
 
 
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(F.sum(shingles) / BLOCK).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    """The block of a set, when its cluster has so many."""
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _all(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _links(docs: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links between the sets that share a cell; `members` has doc_id, cluster and the set's cells."""
+    sets = docs.join(members.select("doc_id", "cluster", "cells"), "doc_id")
+    sets = sets.mapInArrow(_sets(size), "doc_id long, cluster long, cells array<struct<x:int,y:int>>, hashes binary")
+    sets = sets.select("doc_id", "cluster", "hashes", F.explode("cells").alias("cell"))
+    return sets.groupBy("cluster", "cell").applyInArrow(_links_within(threshold), "a long, b long")
+
+
+def _cell(x: Column, y: Column) -> Column:
+    return F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
+
+
+def _groups_within(docs: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
+    """(node, component) of all linked sets, from the members (doc_id, cluster, n_shingles) of each cluster."""
+    blocks = members.groupBy("cluster").agg(_blocks(F.col("n_shingles")).alias("blocks"))
+    members = materialize(members.join(blocks, "cluster").withColumn("block", _block("blocks")))
+    large = members.filter("blocks > 1")
+
+    one_each = large.groupBy("cluster", "block").agg(F.min("doc_id").alias("doc_id"))
+    nth = F.row_number().over(Window.partitionBy("cluster").orderBy("block"))
+    pivots = one_each.select("cluster", "doc_id", nth.alias("nth")).filter(F.col("nth") <= PIVOTS).select("cluster", "doc_id", F.lit(True).alias("pivot"))
+    places = F.when(F.col("pivot"), _all("blocks")).otherwise(F.array("block"))
+    first = members.join(pivots, ["cluster", "doc_id"], "left").withColumn("cells", F.transform(places, lambda y: _cell(F.lit(0), y)))
+    links = materialize(_links(docs, first, size, threshold))
+    groups = materialize(components(links))
+
+    roots = large.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn("root", F.coalesce("component", "doc_id"))
+    sizes = roots.groupBy("cluster", "root").agg(F.sum("n_shingles").alias("n"))
+    main = sizes.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    roots = roots.join(main, "cluster").withColumn("outside", F.col("root") != F.col("main"))
+    outside = roots.filter("outside").groupBy("cluster").agg(_blocks(F.col("n_shingles")).alias("columns"))
+    # Sets outside the main group form columns, all sets form rows; each pair of them shares a cell.
+    row = F.transform(_all("columns"), lambda x: _cell(x, F.col("block")))
+    column = F.when(F.col("outside"), F.transform(_all("blocks"), lambda y: _cell(_block("columns"), y))).otherwise(F.array().cast("array<struct<x:int,y:int>>"))
+    second = materialize(roots.join(outside, "cluster").select("doc_id", "cluster", F.array_union(row, column).alias("cells")))
+    n = second.count()
+    if n == 0:
+        return groups
+    return components(links.unionByName(_links(docs, broadcast_if_small(second, n), size, threshold)))
+
+
 def duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8, text: str = "text") -> DataFrame:
     """Group texts whose sets of `size`-word shingles are similar, directly or through others.
 
@@ -195,16 +251,8 @@ def duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8, tex
     meeting = meeting.select("key", "node", "signature").repartition("key").sortWithinPartitions("key", "node")
     clusters = materialize(components(meeting.mapInArrow(_around_pivots, "a long, b long")))
 
-    members = clusters.join(nodes, "node").select("node", F.col("component").alias("cluster"), "n_shingles")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster").select(F.col("node").alias("doc_id"), "cluster", "blocks")
-    sets = docs.join(members, "doc_id").mapInArrow(_sets(size), "doc_id long, cluster long, blocks int, hashes binary")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    sets = sets.select("*", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pairs = sets.groupBy("cluster", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
-    links = pairs.applyInArrow(_links_within(threshold), "a long, b long")
-
-    groups = components(links).withColumnRenamed("component", "root")
+    members = clusters.join(nodes, "node").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles")
+    groups = _groups_within(docs, members, size, threshold).withColumnRenamed("component", "root")
     nodes = nodes.join(groups, "node", "left").select("same", F.coalesce("root", "node").alias("root"))
     found = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same")).join(nodes, "same", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

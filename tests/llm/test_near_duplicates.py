@@ -58,6 +58,18 @@ def test_groups_match_all_pairs(documents, monkeypatch, block):
     assert {tuple(r) for r in found} == plain_groups(rows, 4)
 
 
+def test_large_group_of_near_copies_is_sent_once(documents, monkeypatch):
+    sent, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda docs, members, *rest: sent.append(sum(len(r.cells) for r in members.collect())) or links(docs, members, *rest))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2000)
+    base = [f"w{i}" for i in range(100)]
+    for n in (200, 400):
+        texts = [" ".join(base[:k] + [f"own{i}"] + base[k + 1 :]) for i in range(n) for k in [i % 100]]
+        assert {r.component_id for r in duplicate_groups(documents(texts), size=4).collect()} == {0}
+    blocks = [n * 97 // 2000 + 1 for n in (200, 400)]
+    assert sent == [n + (b - 1) * min(b, near_duplicates.PIVOTS) for n, b in zip((200, 400), blocks)]
+
+
 def test_report_keeps_one_of_each_group(documents):
     rows = duplicate_report(documents([(7, "a b c d e"), (3, "a b c d e"), (9, "other words than these")])).collect()
     assert {(r.doc_id, r.kept) for r in rows} == {(7, False), (3, True), (9, True)}
