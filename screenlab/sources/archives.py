@@ -1,10 +1,12 @@
 """Zip archives: listing their members and reading the CSV member of each.
 
-Spark's file sources cannot open zip archives, so archives are read with the
-``binaryFile`` source (one row, and one task, per archive) and unpacked inside
-the task by a pandas-batched function.  Rows stream out of the member in
-batches, so an archive is never expanded in memory at once; the text rows then
-go through the same typing step as plain CSV files.
+Spark's file sources cannot open zip archives, so archives are listed with the
+``binaryFile`` source (one row per archive) and unpacked inside the task by a
+pandas-batched function.  Archives on a mounted file system are opened in place:
+only their directory and the wanted member are read, whatever their size.  From
+other stores Spark brings the whole archive, at most 2 GB.  Rows stream out of the
+member in batches, so an archive is never expanded in memory at once; the text
+rows then go through the same typing step as plain CSV files.
 """
 
 from __future__ import annotations
@@ -38,16 +40,19 @@ def _strip_scheme(path: str, given: str | list[str]) -> str:
     return path
 
 
-def _binary_files(spark: SparkSession, paths: str | list[str], pattern: str | None) -> DataFrame:
+def _archives(spark: SparkSession, paths: str | list[str], pattern: str | None) -> DataFrame:
+    """(path, content) of every archive; content is null where tasks can open all paths themselves."""
     reader = spark.read.format("binaryFile")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(paths).select("path", "content")
+    files = reader.load(paths)
+    stores = {r[0] for r in files.select(F.substring_index("path", ":", 1)).distinct().collect()}
+    return files.select("path", "content" if stores - {"file"} else F.lit(None).cast("binary").alias("content"))
 
 
-def _open_archive(path: str, content: bytes) -> zipfile.ZipFile:
+def _open_archive(path: str, content: bytes | None) -> zipfile.ZipFile:
     try:
-        return zipfile.ZipFile(io.BytesIO(content))
+        return zipfile.ZipFile("/" + path.removeprefix("file:").lstrip("/") if content is None else io.BytesIO(content))
     except zipfile.BadZipFile as exc:
         raise ValueError(f"{path} is not a zip archive") from exc
 
@@ -75,7 +80,7 @@ def list_archive_members(spark: SparkSession, paths: str | list[str], pattern: s
                         }
                     )
 
-    return _binary_files(spark, paths, pattern).mapInPandas(members, schema)
+    return _archives(spark, paths, pattern).mapInPandas(members, schema)
 
 
 def first_csv_member(zf: zipfile.ZipFile) -> str | None:
@@ -99,7 +104,7 @@ def _all_columns(spark: SparkSession, paths: str | list[str], pattern: str | Non
                             header = next(csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline="")), [])
                         yield pd.DataFrame({"path": [path], "header": [header]})
 
-    found = _binary_files(spark, paths, pattern).mapInPandas(headers, "path string, header array<string>")
+    found = _archives(spark, paths, pattern).mapInPandas(headers, "path string, header array<string>")
     layouts = found.groupBy("header").agg(F.min("path").alias("path")).orderBy("path").collect()
     return list(dict.fromkeys(name for layout in layouts for name in layout["header"]))
 
@@ -145,7 +150,7 @@ def zipped_texts(spark: SparkSession, paths: str | list[str], names: list[str] |
                         if chunk:
                             yield pd.DataFrame(chunk, columns=names, dtype=object)
 
-    return _binary_files(spark, paths, pattern).mapInPandas(rows, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    return _archives(spark, paths, pattern).mapInPandas(rows, T.StructType([T.StructField(n, T.StringType()) for n in names]))
 
 
 def read_zipped_csv(

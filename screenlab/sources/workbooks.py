@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenlab.sources.archives import _binary_files, _open_archive, _strip_scheme
+from screenlab.sources.archives import _archives, _open_archive, _strip_scheme
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -175,7 +175,7 @@ def workbook_schema(spark: SparkSession, paths: str | list[str], sheet=None, pat
                         }
                     )
 
-    info = _binary_files(spark, paths, pattern).mapInPandas(kinds, schema)
+    info = _archives(spark, paths, pattern).mapInPandas(kinds, schema)
     rows = info.groupBy("name").agg(F.min("position").alias("position"), F.min("numeric").alias("numeric")).collect()
     if not rows and sheet is not None:
         raise ValueError(f"no workbook of {paths} has a sheet {sheet!r}")
@@ -238,4 +238,4 @@ def read_workbooks(
                     if chunk:
                         yield pd.DataFrame(chunk, columns=names, dtype=object)
 
-    return _binary_files(spark, paths, pattern).mapInPandas(rows, schema)
+    return _archives(spark, paths, pattern).mapInPandas(rows, schema)

@@ -84,6 +84,16 @@ def test_zip_reads_first_csv_member_only(spark):
     assert listing[0][0] == os.path.join(folder, "one.zip")
 
 
+def test_huge_archive_is_opened_in_place(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="zip huge%20-"), "a b.zip")
+    with open(path, "wb") as fh:
+        fh.truncate(3 << 30)  # a hole that takes no disk, and more than Spark can hold as one value
+    with zipfile.ZipFile(path, "a") as zf:
+        zf.writestr("a.csv", _csv_text(ROWS))
+    assert [tuple(r) for r in list_archive_members(spark, path).collect()] == [(path, 0, "a.csv")]
+    assert _norm(read_zipped_csv(spark, path, SCHEMA).collect()) == _norm(EXPECTED)
+
+
 def test_zip_without_csv_and_non_zip_fail_by_name(spark):
     folder = tempfile.mkdtemp(prefix="zip-bad-")
     with zipfile.ZipFile(os.path.join(folder, "nocsv.zip"), "w") as zf:
