@@ -24,8 +24,6 @@ SLOTS = 1 << 14
 ROUNDS = 200
 #: A rule votes bad on at most this share of good texts.
 MAX_FALSE_ALARMS = 0.02
-#: Texts with fewer characters are not judged.
-MIN_BYTES = 100
 
 #: A rule votes bad beyond its first bound and good within its second, on the side given by their order.
 RULES = {
@@ -47,6 +45,13 @@ def _distinct(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([len(np.unique(values[a:b])) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.float64)
 
 
+def _same_as_before(words: Words) -> np.ndarray:
+    """Whether each word equals the one before it in its text."""
+    same = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(words.hashes)]
+    same[words.bounds[:-1][words.counts > 0]] = False
+    return same
+
+
 def _measures(buffer: np.ndarray, bounds: np.ndarray, words: Words) -> dict[str, np.ndarray]:
     """What the rules judge, per text, from its bytes and its words."""
     size, count = np.maximum(np.diff(bounds), 1), np.maximum(words.counts, 1)
@@ -54,14 +59,15 @@ def _measures(buffer: np.ndarray, bounds: np.ndarray, words: Words) -> dict[str,
     symbol[list(b"!#*$%&|<>{}[]\\^~=+@_")] = True
     upper, lower = (buffer >= 65) & (buffer <= 90), (buffer >= 97) & (buffer <= 122)
     capitals = _sums(upper, bounds)
-    same = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(words.hashes)]
-    pairs = words.hashes[:-1] * np.uint64(3) + words.hashes[1:] if len(words.hashes) > 1 else words.hashes[:0]
-    pairs = np.append(pairs, words.hashes[-1:])
+    pairs = words.hashes.copy()
+    pairs[:-1] = pairs[:-1] * np.uint64(3) + words.hashes[1:]
+    last = words.bounds[1:][words.counts > 0] - 1
+    pairs[last] = words.hashes[last]
     return {
         "symbols": _sums(symbol[buffer], bounds) / size,
         "capitals": capitals / np.maximum(capitals + _sums(lower, bounds), 1),
         "word_length": size / count,
-        "same_as_before": _sums(same, words.bounds) / count,
+        "same_as_before": _sums(_same_as_before(words), words.bounds) / count,
         "distinct_words": _distinct(words.hashes, words.bounds) / count,
         "repeated_pairs": 1 - _distinct(pairs, words.bounds) / count,
     }
@@ -85,22 +91,27 @@ def _judged(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarr
 
 def _repeated_bytes(words: Words, size: np.ndarray) -> np.ndarray:
     """About how many bytes of each text lie in words equal to the one before."""
-    same = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(words.hashes)]
-    return _sums(same, words.bounds) / np.maximum(words.counts, 1) * size
-
-
-def _slots(buffer: np.ndarray) -> np.ndarray:
-    """Hashed slot of the triple that begins at each byte."""
-    wide = np.concatenate([buffer, np.zeros(2, np.uint8)]).astype(np.uint32)
-    triple = wide[:-2] << np.uint32(16) | wide[1:-1] << np.uint32(8) | wide[2:]
+    return _sums(_same_as_before(words), words.bounds) / np.maximum(words.counts, 1) * size
+
+
+def _slots(buffer: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashed slot of the triple that begins at each byte; zeros follow the end of a text."""
+    last = bounds[1:][np.diff(bounds) > 0] - 1
+    first = buffer.astype(np.uint32)
+    second, third = np.zeros_like(first), np.zeros_like(first)
+    second[:-1] = first[1:]
+    second[last] = 0
+    third[:-1] = second[1:]
+    third[last] = 0
+    triple = first << np.uint32(16) | second << np.uint32(8) | third
     return (triple * np.uint32(2654435769) >> np.uint32(18)) % np.uint32(SLOTS - 1)
 
 
 def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, buffer, bounds, words in _judged(batch.column(0).to_pylist()):
-            long_enough = np.diff(bounds) >= MIN_BYTES
-            patterns, n = np.unique(_votes(_measures(buffer, bounds, words))[long_enough], return_counts=True)
+            some = np.diff(bounds) > 0
+            patterns, n = np.unique(_votes(_measures(buffer, bounds, words))[some], return_counts=True)
             yield pa.record_batch([pa.array(patterns.astype(np.int32)), pa.array(n.astype(np.int64))], names=["pattern", "n"])
 
 
@@ -141,9 +152,9 @@ def _learner(chances: np.ndarray):
             for _, buffer, bounds, words in _judged(batch.column(0).to_pylist()):
                 size = np.diff(bounds)
                 good = chances[_votes(_measures(buffer, bounds, words))]
-                slots = _slots(buffer)
+                slots = _slots(buffer, bounds)
                 for side, share in enumerate((1 - good, good)):
-                    share = np.where(size >= MIN_BYTES, share / np.maximum(size, 1), 0)
+                    share = share / np.maximum(size, 1)
                     total[side] += np.bincount(slots, weights=np.repeat(share, size), minlength=SLOTS)
                     total[side, -1] += (_repeated_bytes(words, size) * share).sum()
         yield pa.record_batch([pa.array(np.arange(SLOTS, dtype=np.int32)), pa.array(total[0]), pa.array(total[1])], names=["slot", "bad", "good"])
@@ -156,9 +167,9 @@ def _scorer(chances: np.ndarray, weights: np.ndarray):
         for batch in batches:
             for first, buffer, bounds, words in _judged(batch.column(1).to_pylist()):
                 size = np.diff(bounds)
-                value = _sums(weights[_slots(buffer)], bounds) + _repeated_bytes(words, size) * weights[-1]
-                value = np.where(size >= MIN_BYTES, value / np.maximum(size, 1), 0.0)
-                good = np.where(size >= MIN_BYTES, chances[_votes(_measures(buffer, bounds, words))], 0.5)
+                value = _sums(weights[_slots(buffer, bounds)], bounds) + _repeated_bytes(words, size) * weights[-1]
+                value = value / np.maximum(size, 1)
+                good = np.where(size > 0, chances[_votes(_measures(buffer, bounds, words))], 0.5)
                 yield pa.record_batch([batch.column(0).slice(first, len(size)), pa.array(good), pa.array(value), pa.array(value >= 0)], names=["doc_id", "label", "score", "kept"])
 
     return score
@@ -168,8 +179,8 @@ def quality_scores(docs: DataFrame, text: str = "text") -> DataFrame:
     """Train on all of `docs` and judge each of its rows.
 
     Returns doc_id, label (the chance of a good text given the rules' votes), score (the
-    linear scorer's mean log odds per character) and kept (a score of 0 or more).  A text
-    below `MIN_BYTES` bytes, null included, teaches nothing, scores 0 and is kept.
+    linear scorer's mean log odds per byte) and kept (a score of 0 or more).  An empty or
+    null text teaches nothing, has an even chance, scores 0 and is kept.
     """
     texts = docs.select(F.col(text).alias("text"))
     counted = texts.mapInArrow(_patterns, "pattern int, n long").groupBy("pattern").agg(F.sum("n")).collect()  # at most 3^rules rows
