@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
@@ -27,15 +26,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    base = np.full(n, _BASE, dtype=np.uint64)
-    back = np.full(n, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
-    base[0] = back[0] = 1
-    return np.multiply.accumulate(base), np.multiply.accumulate(back)
+#: Bytes hashed at once.  A power of the hash base is the product of one for the part and one within it.
+_PART = 1 << 16
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers modulo 2**64."""
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+_BACK = pow(_BASE, -1, 1 << 64)
+_WITHIN, _WITHIN_BACK = _powers(_BASE, _PART), _powers(_BACK, _PART)
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -43,14 +46,19 @@ class RollingHash:
     """Hashes of stretches [start, end) of one byte buffer."""
 
     def __init__(self, buffer: np.ndarray):
-        size = 1 << max(21, int(len(buffer)).bit_length())  # mostly the same, so computed once
-        power, self._back = _powers(size)
+        parts = len(buffer) // _PART + 1
+        self._back = _powers(pow(_BACK, _PART, 1 << 64), parts)
         self._sums = np.zeros(len(buffer) + 1, dtype=np.uint64)
-        np.cumsum(_LETTERS[buffer] * power[: len(buffer)], out=self._sums[1:])
+        for k, power in enumerate(_powers(pow(_BASE, _PART, 1 << 64), parts)):
+            values = _LETTERS[buffer[k * _PART : (k + 1) * _PART]]
+            values *= _WITHIN[: len(values)] * power
+            out = self._sums[k * _PART + 1 : k * _PART + 1 + len(values)]
+            np.cumsum(values, out=out)
+            out += self._sums[k * _PART]
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        lengths = (ends - starts).astype(np.uint64)
-        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts] + lengths)
+        back = _WITHIN_BACK[starts % _PART] * self._back[starts // _PART]
+        return mix((self._sums[ends] - self._sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 @dataclass
