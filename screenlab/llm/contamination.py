@@ -1,16 +1,18 @@
 """Benchmark items that leaked into texts, found despite small edits.
 
 An item counts as leaked where some stretch of a text turns into it with at most
-`MAX_EDITS` word edits per word.  The search narrows in three steps:
-
-1.  Windows as long as an item are laid wherever the text shares a few successive words with
-    it.  So few edits always leave that many words in a row untouched, so no leak is missed.
-2.  Window and item are embedded by random walks (CGK): at each step a random bit of the
-    current word decides whether to move on.  After an edit the two walks soon fall into step
-    again, so a small edit distance becomes a small Hamming distance, and a few
-    sampled positions are often equal.  Repeats with other walks raise the share of leaks that
-    agree in at least one of them.
-3.  For those the exact edit distance decides.
+`MAX_EDITS` word edits per word.  The search has two steps:
+
+1.  Items and texts are embedded by random walks (CGK): at each step a random bit of the
+    current word decides whether to move on.  After an edit two walks soon fall into step
+    again, so a small edit distance becomes a small Hamming distance, and a few sampled
+    steps often read the same words.  Walks start at every word of a text and take as many
+    steps as an item of each size class needs.  Several samples of several walks raise the
+    share of leaks that agree in at least one of them.
+2.  Around each agreement the exact edit distance decides.
+
+Walks that meet go on together, so after t steps only about one in the square root of t
+starts is still a walk of its own.  That keeps windows at every word affordable.
 """
 
 from __future__ import annotations
@@ -26,49 +28,63 @@ from pyspark.sql import functions as F
 from screenlab.llm.words import mix, word_runs
 
 MAX_EDITS = 0.2
-#: Items with fewer words are left out: ordinary texts contain them by chance.
-MIN_WORDS = 8
-#: Longest run of shared words asked for; short items need fewer.
-SEED = 4
-#: Independent walks, and positions compared in each.
-REPEATS, SAMPLES = 48, 2
+#: Walks with coins of their own, samples taken of each for a size class, and words in a sample.
+WALKS, REPEATS, SAMPLES = 5, 6, 4
+#: Words from which on an item's samples skip steps and must read several places.
+LONG = 8
 #: Bytes of benchmark text held by the tasks at once; a larger benchmark takes several passes.
 ITEM_BYTES = 32 << 20
-_WINDOWS = 4096
+#: Walks followed at once.
+_STARTS = 1 << 16
 
 MATCHES = "doc_id long, item_id long, start_word long, n_edits int, item_words int"
 
-_WALKS = mix(np.arange(1, REPEATS + 1, dtype=np.uint64))
-_AT = (mix(np.arange(1000, 1000 + REPEATS * SAMPLES, dtype=np.uint64)) >> np.uint64(11)).reshape(REPEATS, SAMPLES) / float(1 << 53)
+_SEEDS = mix(np.arange(1, WALKS + 1, dtype=np.uint64))
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def allowed_edits(n_words: int) -> int:
     return int(MAX_EDITS * n_words + 1e-9)
 
 
-def untouched_words(n_words: int) -> int:
-    """Successive words that the allowed edits always leave somewhere, `SEED` at most."""
-    edits = allowed_edits(n_words)
-    return min(SEED, -(-(n_words - edits) // (edits + 1)))
-
-
-def embedded(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sampled positions of the random walks over each window [start, stop), as window x repeat x sample.
-
-    `sizes` are the lengths of the items that the windows are compared with; where a
-    sample lies depends on them alone.
+class Walks:
+    """Random walks over a sequence of words; walks with the same seed toss the same coins."""
+
+    def __init__(self, words: np.ndarray, seed: np.uint64):
+        self.words, self.seed, self.coins = np.append(words, np.uint64(0)), seed, {}
+
+    def move(self, at: np.ndarray, step: int) -> np.ndarray:
+        """Places after one more step; the end of the sequence is never left."""
+        block, bit = divmod(step, 64)
+        if block not in self.coins:
+            self.coins.pop(block - 2, None)
+            self.coins[block] = mix(self.words + (self.seed + np.uint64(block)))
+            self.coins[block][-1] = 0
+        return at + ((self.coins[block][at] >> np.uint64(bit)) & np.uint64(1)).astype(np.int64)
+
+    def sample(self, at: np.ndarray, step: int, samples: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words read at `samples` steps from here on as one key, the places of the last, and how often the place changed."""
+        keys, moves = self.words[at], np.zeros(len(at), np.int64)
+        for _ in range(samples - 1):
+            before = at
+            for _ in range(stride):
+                at = self.move(at, step)
+                step += 1
+            keys = keys * _FACTOR + self.words[at]
+            moves += at != before
+        return keys, at, moves
+
+
+def sampled_steps(size: int, walk: int) -> tuple[list[int], int, int]:
+    """(first steps, words read from each on, stride) in one of the walks for items of `size` words or more.
+
+    A walk needs about two steps for each word.  All walks together spread their samples
+    evenly over that length.  Short items are read step by step, so that some samples always
+    end within them.
     """
-    words = np.append(words, np.uint64(0))
-    goal = (_AT * 2 * sizes[:, None, None]).astype(np.int64)
-    out = np.zeros(goal.shape, dtype=np.uint64)
-    at = np.repeat(starts[:, None], REPEATS, axis=1)
-    for step in range(int(goal.max(initial=-1)) + 1):
-        here = words[np.where(at < stops[:, None], at, len(words) - 1)]
-        due = goal == step
-        out[due] = np.broadcast_to(here[:, :, None], goal.shape)[due]
-        turn = mix(_WALKS + np.uint64(step)) | np.uint64(1)
-        at += ((here * turn) >> np.uint64(63)).astype(np.int64)
-    return out
+    samples, stride = min(SAMPLES, size), 2 if size >= LONG else 1
+    length = 2 * size - stride * (samples - 1) if size >= SAMPLES else 1
+    return sorted({0} | {length * (walk + k * WALKS) // (WALKS * REPEATS) for k in range(REPEATS)}), samples, stride
 
 
 def least_edits(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -94,52 +110,86 @@ def least_edits(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class Items:
-    """Benchmark items with an index of their word runs and their embeddings."""
+    """Benchmark items with an index of the words that their walks read."""
 
     def __init__(self, rows: list[tuple[int, str | None]]):
-        ids, words = [], []
+        self.ids, self.words = [], []
         for run in word_runs([text for _, text in rows]):
-            for k in range(len(run.counts)):
-                if run.counts[k] >= MIN_WORDS:
-                    ids.append(rows[run.first + k][0])
-                    words.append(run.hashes[run.bounds[k] : run.bounds[k + 1]])
-        self.ids, self.words = ids, words
-        self.sizes = np.array([len(x) for x in words], dtype=np.int64)
-        stops = np.cumsum(self.sizes)
-        every = np.concatenate([np.empty(0, np.uint64), *words])
-        parts = [embedded(every, *(x[i : i + _WINDOWS] for x in (stops - self.sizes, stops, self.sizes))) for i in range(0, len(words), _WINDOWS)]
-        self.embedded = np.concatenate(parts) if parts else np.empty((0, REPEATS, SAMPLES), np.uint64)
-        self.seeds = {}
-        for length in {untouched_words(n) for n in self.sizes.tolist()}:
-            found = [(h, i, at) for i, x in enumerate(words) if untouched_words(len(x)) == length for at, h in enumerate(_runs_of(x, length).tolist())]
-            keys, item, place = (np.array(x, dtype=t) for x, t in zip(zip(*found), (np.uint64, np.int64, np.int64)))
-            order = np.argsort(keys, kind="stable")
-            self.seeds[length] = keys[order], item[order], place[order]
-
-
-def _runs_of(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of `length` words."""
-    n = max(len(words) - length + 1, 0)
-    total = np.zeros(n, dtype=np.uint64)
-    for k in range(length):
-        total = mix(total + words[k : k + n])
-    return total
-
-
-def _windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (text, item, start) of windows that share a seed with an item; starts can lie before the text."""
-    found = [np.empty((0, 3), np.int64)]
-    for length, (keys, item, place) in items.seeds.items():
-        runs = _runs_of(words, length)
-        first, last = np.searchsorted(keys, runs, side="left"), np.searchsorted(keys, runs, side="right")
-        hits = np.flatnonzero(last > first)
-        counts = (last - first)[hits]
-        at = np.repeat(hits, counts)
-        which = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts - first[hits], counts)
-        text = np.searchsorted(bounds, at, side="right") - 1
-        inside = at + length <= bounds[text + 1]
-        found.append(np.stack([text, item[which], at - place[which]], axis=1)[inside])
-    return tuple(np.unique(np.concatenate(found), axis=0).T)
+            for k in np.flatnonzero(run.counts):
+                self.ids.append(rows[run.first + k][0])
+                self.words.append(run.hashes[run.bounds[k] : run.bounds[k + 1]])
+        self.sizes = np.array([len(x) for x in self.words], dtype=np.int64)
+        classes = np.array([1 << (n.bit_length() - 1) for n in self.sizes.tolist()], dtype=np.int64)
+        self.index = [[] for _ in range(WALKS)]
+        for size in np.unique(classes).tolist():
+            members = np.flatnonzero(classes == size)
+            stops = np.cumsum(self.sizes[members])
+            starts, words = stops - self.sizes[members], np.concatenate([self.words[i] for i in members])
+            for walk in range(WALKS):
+                steps, *how = sampled_steps(size, walk)
+                walks, at, step = Walks(words, _SEEDS[walk]), starts, 0
+                for first in steps:
+                    for step in range(step, first):
+                        at = walks.move(at, step)
+                    step = first
+                    keys, last, moves = walks.sample(at, first, *how)
+                    # A walk that rests on one word would agree with every place of that word.
+                    useful = np.flatnonzero((last < stops) & (moves >= (2 if size >= LONG else 0)))
+                    order = useful[np.argsort(keys[useful], kind="stable")]
+                    self.index[walk].append((first, how, words[at[order]], keys[order], members[order], (last - starts)[order]))
+        for plans in self.index:
+            plans.sort(key=lambda plan: plan[0])
+
+
+def _leading_bits(keys: np.ndarray) -> tuple[np.ndarray, np.uint64]:
+    """A table that tells for most keys by their leading bits that they are not among these, and the shift to those bits."""
+    bits = min(len(keys).bit_length() + 7, 24)
+    known, shift = np.zeros(1 << bits, dtype=bool), np.uint64(64 - bits)
+    known[keys >> shift] = True
+    return known, shift
+
+
+def _agreements(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(item, start, at) wherever a walk over the words reads what an item's walk reads.
+
+    The item would begin at `start`, which can lie before the words; `at` is the last word read.
+    """
+    found = [np.empty((3, 0), np.int64)]
+    reach = max((first + how[0] * how[1] for plans in items.index for first, how, *_ in plans), default=0)
+    for seed, plans in zip(_SEEDS, items.index):
+        filters = [_leading_bits(heads) for _, _, heads, *_ in plans]
+        for offset in range(0, len(words), _STARTS):
+            part = words[offset : offset + _STARTS + reach]
+            walks, at, step = Walks(part, seed), np.arange(min(_STARTS, len(part))), 0
+            for (first, how, _, keys, item, place), (known, shift) in zip(plans, filters):
+                for step in range(step, first):
+                    at = walks.move(at, step)
+                    if step < 4 or step % 4 == 0:
+                        at = at[np.append(True, at[1:] != at[:-1])]
+                step = first
+                read, last, _ = walks.sample(at[known[walks.words[at] >> shift]], first, *how)
+                low, high = np.searchsorted(keys, read, side="left"), np.searchsorted(keys, read, side="right")
+                counts = high - low
+                which = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - low, counts)
+                there = np.repeat(last, counts) + offset
+                found.append(np.stack([item[which], there - place[which], there]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _stretches(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, begin, end) of the stretches that can hold a leak; those that overlap are joined."""
+    item, start, at = _agreements(words, items)
+    size = items.sizes[item]
+    spare = (MAX_EDITS * size + 1e-9).astype(np.int64)
+    text = np.searchsorted(bounds, at, side="right") - 1
+    begin, end = np.maximum(start - spare, bounds[text]), np.minimum(start + size + spare, bounds[text + 1])
+    order = np.lexsort((begin, item, text))
+    text, item, begin, end = text[order], item[order], begin[order], end[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > end[:-1])
+    first = np.flatnonzero(new)
+    if len(first):
+        yield from zip(text[first].tolist(), item[first].tolist(), begin[first].tolist(), np.maximum.reduceat(end, first).tolist())
 
 
 def _leaks(items: Items):
@@ -148,21 +198,14 @@ def _leaks(items: Items):
             ids = batch.column(0).to_pylist()
             out = {}
             for run in word_runs(batch.column(1).to_pylist()):
-                text, item, start = _windows(run.hashes, run.bounds, items)
-                for a in range(0, len(text), _WINDOWS):
-                    t, i, s = text[a : a + _WINDOWS], item[a : a + _WINDOWS], start[a : a + _WINDOWS]
-                    size, low, high = items.sizes[i], run.bounds[t], run.bounds[t + 1]
-                    met = embedded(run.hashes, np.maximum(s, low), np.minimum(s + size, high), size) == items.embedded[i]
-                    for k in np.flatnonzero(met.all(axis=2).any(axis=1)):
-                        spare = allowed_edits(int(size[k]))
-                        begin, end = max(s[k] - spare, low[k]), min(s[k] + size[k] + spare, high[k])
-                        edits, stop = least_edits(items.words[i[k]].tolist(), run.hashes[begin:end].tolist())
-                        if edits <= spare:
-                            place = max(int(begin + stop - size[k] - low[k]), 0)
-                            key = (ids[run.first + t[k]], items.ids[i[k]])
-                            match = (edits, place, int(size[k]))
-                            out[key] = min(out.get(key, match), match)
-            rows = [(d, i, place, edits, int(n)) for (d, i), (edits, place, n) in out.items()]
+                for text, item, begin, end in _stretches(run.hashes, run.bounds, items):
+                    size = int(items.sizes[item])
+                    edits, stop = least_edits(items.words[item].tolist(), run.hashes[begin:end].tolist())
+                    if edits <= allowed_edits(size):
+                        key = (ids[run.first + text], items.ids[item])
+                        match = (edits, max(int(begin + stop - size - run.bounds[text]), 0), size)
+                        out[key] = min(out.get(key, match), match)
+            rows = [(d, i, place, edits, n) for (d, i), (edits, place, n) in out.items()]
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
             yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=["doc_id", "item_id", "start_word", "n_edits", "item_words"])
 
@@ -174,8 +217,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
 
     Returns doc_id, item_id, start_word (about where the best match begins), n_edits and
     item_words.  Texts without leaks have no row.  Words are runs without ASCII white
-    space, A-Z lower-cased.  Null texts contain nothing; items that are null or shorter than
-    `MIN_WORDS` are not searched for.  Repeated rows give repeated matches.
+    space, A-Z lower-cased.  Null texts contain nothing; items that are null or have no word
+    are not searched for.  Items of less than five words must occur as they are; ordinary
+    texts contain such by chance, so callers may want to judge by `item_words`.  Repeated
+    rows give repeated matches.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
     benchmark = benchmark.filter("text is not null").select(F.col("item_id").cast("long"), "text")
