@@ -25,6 +25,7 @@ from screenlab.session import checkpoint_dir
 from screenlab.sources.tables import load_table
 
 MODEL = "piece_bpe_32k.model"
+LEAK_WORDS = 8
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,8 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    leaks = leaked_items(docs, load_table(spark, folder, "benchmark")).select("doc_id")
+    """Drop documents that contain an item of the benchmark with `LEAK_WORDS` words or more; shorter ones occur by chance."""
+    leaks = leaked_items(docs, load_table(spark, folder, "benchmark")).filter(F.col("item_words") >= LEAK_WORDS).select("doc_id")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
