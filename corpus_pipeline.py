@@ -21,7 +21,7 @@ from screenlab.llm.near_duplicates import duplicate_groups
 from screenlab.llm.pieces import encode_texts
 from screenlab.llm.quality import keep_good_texts
 from screenlab.llm.repeated_lines import remove_copied_runs
-from screenlab.session import checkpoint_dir
+from screenlab.session import checkpoint_dir, id_set
 from screenlab.sources.tables import load_table
 
 MODEL = "piece_bpe_32k.model"
@@ -50,9 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     sizes = docs.select("doc_id", F.length("text").alias("_now"))
     before = load_table(spark, folder, "documents").select("doc_id", "text")
     cut = before.select("doc_id", F.length("text").alias("_before")).join(sizes, "doc_id").filter("_now < _before").select("doc_id")
-    texts = docs.select("doc_id", "text").unionByName(before.join(cut, "doc_id", "left_semi"))
+    texts = docs.select("doc_id", "text").unionByName(before.join(id_set(cut), "doc_id", "left_semi"))
     copies = duplicate_groups(texts).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(id_set(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from screenlab.llm.components import components, joined
 from screenlab.llm.words import mix, shingles, word_runs
-from screenlab.session import broadcast_if_small, materialize
+from screenlab.session import broadcast_if_small, id_set, materialize
 
 CHUNKS, CHUNK = 16, 7
 SIGNATURE = CHUNKS * CHUNK
@@ -206,6 +206,7 @@ def _groups_within(docs: DataFrame, members: DataFrame, size: int, threshold: fl
     blocks = members.groupBy("cluster").agg(_blocks(F.col("n_shingles")).alias("blocks"))
     members = materialize(members.join(blocks, "cluster").withColumn("block", _block("blocks")))
     large = members.filter("blocks > 1")
+    docs = docs.join(id_set(members.select("doc_id")), "doc_id", "left_semi")
 
     one_each = large.groupBy("cluster", "block").agg(F.min("doc_id").alias("doc_id"))
     nth = F.row_number().over(Window.partitionBy("cluster").orderBy("block"))

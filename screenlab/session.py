@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Largest number of rows of a derived table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
+#: The same for a table of nothing but ids.
+BROADCAST_MAX_IDS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -46,3 +48,13 @@ def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_R
     adaptive execution may still broadcast it at run time).
     """
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def id_set(df: DataFrame) -> DataFrame:
+    """Compute a column of ids once, for semi and anti joins with much wider rows.
+
+    Spark cannot tell the size of a derived table and would shuffle the wide rows as well;
+    with the ids at every task they stay where they are.
+    """
+    ids = materialize(df)
+    return broadcast_if_small(ids, ids.count(), BROADCAST_MAX_IDS)

@@ -36,3 +36,13 @@ def test_stages_keep_columns_and_take_empty_tables(spark, documents, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs, str(tmp_path))
         assert out.columns == docs.columns + ["tokens"] * (name == "tokens") and out.count() == 0
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark, documents, tmp_path):
+    base = prose(80)
+    documents([(1, base), (2, base), (3, prose(80))]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "LeftAnti" in plan
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
