@@ -272,7 +272,8 @@ def eda_report(
     cleaned ``(code, name)`` lookup with columns ``TCGA_DESC`` and ``TCGA_FULL_NAME``.
     """
     decoded = joins.decode_labels(raw, decode, stratum, "TCGA_FULL_NAME", "TCGA_FULL_NAME", lookup_key="TCGA_DESC")
-    screening_rows = screening.screen_features(wide, stratum, annotations, target)
+    # Three of the tables read the screening, which has a row for each feature and stratum.
+    screening_rows = materialize(screening.screen_features(wide, stratum, annotations, target))
     cats = [c for c in categories if c in wide.columns]
     return {
         "target_profile": profile.target_profile(raw, target),

@@ -94,3 +94,13 @@ def test_missingness_report_of_two_tables(spark):
     assert sorted(list(r)[:2] for r in report["cell_lines_missing"].collect()) == [["COSMIC_IDENTIFIER", 1], ["b", 2]]
     correlation = {(r["col_a"], r["col_b"]): r["corr"] for r in report["missingness_correlation"].collect()}
     assert correlation["a", "b"] == pytest.approx(0.5)
+
+
+def test_eda_report_screens_features_once(spark, sf001):
+    from screenlab.plans import jobs
+    from screenlab.sources.tables import load_table
+
+    raw, wide = (load_table(spark, sf001, name) for name in ("screen_raw", "screen_wide"))
+    reports = pipelines.eda_report(raw, wide, jobs.decode_lookup(spark, sf001))
+    assert reports["screen_features"].inputFiles() == reports["feature_signal_summary"].inputFiles() == []
+    assert reports["missing_summary"].inputFiles()
