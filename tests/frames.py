@@ -10,8 +10,11 @@ TABLES = ("screen_raw", "screen_wide", "cell_lines", "tissue_decode", "compounds
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with each table as a view of its name."""
-    con = duckdb.connect()
+    """An in-process DuckDB connection with each table as a view of its name.
+
+    It has one thread: several add up values in another order each time, which changes last digits.
+    """
+    con = duckdb.connect(config={"threads": 1})
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
